@@ -406,3 +406,34 @@ def snippets(ix: Index, hits: DataFrame, terms: list[str] | DataFrame,
     empty = F.create_map().cast("map<string,double>")
     snip = best_fragment(F.col("body"), F.coalesce(F.col("weights"), empty), max_bytes)
     return out.withColumn("snippet", snip).drop("body", "weights")
+
+
+# --------------------------------------------------------------------------
+# Query tables
+# --------------------------------------------------------------------------
+
+def token_clauses(items: DataFrame, collection: int = 0, field: str = DEFAULT_FIELD) -> DataFrame:
+    """One ``should`` clause per analysed token of each item's ``text``.
+
+    ``items`` has ``query_id, text``; repeated tokens stay separate clauses.
+    """
+    toks = items.select("query_id", F.posexplode(
+        F.transform(analysed_terms(F.col("text")), lambda s: s["term"])).alias("clause_id", "text"))
+    return toks.select("query_id", F.lit(collection).cast("bigint").alias("notebook_id"),
+                       F.col("clause_id").cast("int"), F.lit("should").alias("occur"),
+                       F.lit(field).alias("field"), "text", F.lit(1.0).alias("boost"))
+
+
+def query_term_frequency(clauses: DataFrame, field_kinds: DataFrame) -> DataFrame:
+    """How often each analysed term is searched: distinct queries and occurrences.
+
+    Counts clauses on text fields (NULL means the default field); phrases
+    contribute each of their tokens.
+    """
+    text_fields = F.broadcast(field_kinds.filter(F.col("kind") == "text").select("field"))
+    c = (clauses.withColumn("field", F.coalesce(F.col("field"), F.lit(DEFAULT_FIELD)))
+         .join(text_fields, "field", "left_semi"))
+    terms = c.select("query_id", F.explode(
+        F.transform(analysed_terms(F.col("text")), lambda s: s["term"])).alias("term"))
+    return terms.groupBy("term").agg(F.count_distinct("query_id").alias("queries"),
+                                     F.count(F.lit(1)).alias("occurrences"))

@@ -6,7 +6,7 @@ committed_at, ingested_at``. A path keeps its state until a later revision
 changes it, and a tombstone (``deleted``) removes it.
 
 Snapshots are computed with one grouped aggregation per ``(notebook_id,
-path)``: ``max_by(struct, rev)`` keeps the newest row. Spark aggregates
+path)``: the maximum of ``struct(rev, ...)`` keeps the newest row. Spark aggregates
 partially on the map side, so a path edited millions of times is reduced to
 one row per task before the shuffle instead of landing whole in one task.
 Repeated rows (same notebook, path and revision) collapse for free.
@@ -180,7 +180,8 @@ def append_revision(log: DataFrame, commits: DataFrame, edits: DataFrame) -> Dat
 
 def new_commit_rows(rows: DataFrame, committed_at: Column, message: str = "auto") -> DataFrame:
     """One ``commits`` row per new ``(notebook_id, rev)`` in ``rows``."""
-    revs = rows.select("notebook_id", "rev").distinct()
+    revs = rows.groupBy("notebook_id", "rev").agg(F.max(committed_at).alias("committed_at"))
+    committed_at = F.col("committed_at")
     commit_id = F.sha1(F.concat_ws(":", F.col("notebook_id").cast("string"),
                                    F.col("rev").cast("string"), committed_at.cast("string")))
     return revs.select(commit_id.alias("commit_id"), "notebook_id", "rev",

@@ -39,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _jpath(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def write_marker(spark: SparkSession, folder: str, name: str = MARKER) -> None:
     """Create an empty marker file, failing if it already exists."""
     fs, p = _jpath(spark, folder.rstrip("/") + "/" + name)
