@@ -24,16 +24,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkdex.functions.text import (
     MAX_TOKEN_BYTES,
     TEXT_FIELDS,
-    analysed_terms,
     idf,
     is_kept,
     kept_token_count,
+    lower_term,
     quantize_length,
     token_array,
 )
@@ -59,10 +59,10 @@ def as_notes(df: DataFrame, collection: str | None = "notebook_id") -> DataFrame
     return df.select(*cols)
 
 
-def _field_texts(notes: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
+def _field_texts(notes: DataFrame, fields=TEXT_FIELDS, extra: list[str] | None = None) -> DataFrame:
     """One row per note and text field: ``notebook_id, path, field, text``."""
     return notes.select(
-        "notebook_id", "path",
+        "notebook_id", "path", *(extra or []),
         F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text"))
                            for f in fields])),
     )
@@ -73,10 +73,14 @@ def tokenize(notes: DataFrame, fields=TEXT_FIELDS,
     """Kept tokens of every note and text field.
 
     Returns ``notebook_id, path, field, pos, term``. NULL text is empty.
+    ``posexplode`` numbers every run, then over-long runs are filtered out,
+    so positions keep their gaps; all of it stays in generated code.
     """
     t = _field_texts(notes, fields)
-    return t.select("notebook_id", "path", "field",
-                    F.inline(analysed_terms(F.col("text"), max_token_bytes)))
+    runs = t.select("notebook_id", "path", "field",
+                    F.posexplode(token_array(F.col("text"))).alias("pos", "raw"))
+    return runs.filter(is_kept(F.col("raw"), max_token_bytes)).select(
+        "notebook_id", "path", "field", "pos", lower_term(F.col("raw")).alias("term"))
 
 
 def doc_lengths(notes: DataFrame, fields=TEXT_FIELDS,
@@ -96,26 +100,30 @@ def build_postings(notes: DataFrame, fields=TEXT_FIELDS,
                    max_token_bytes: int = MAX_TOKEN_BYTES) -> DataFrame:
     """Positional postings with the note's quantized field length.
 
-    Returns ``notebook_id, field, term, path, tf, positions, dl_q``.
+    Returns ``notebook_id, field, term, path, tf, positions, dl_q``. The notes
+    (their text, far smaller than their tokens) are hash-partitioned by
+    ``(notebook_id, path)`` once; grouping tokens by term and note and summing
+    each note's field length then run inside those partitions, with no
+    shuffle of tokens.
     """
-    t = _field_texts(notes, fields)
-    toks = t.select("notebook_id", "path", "field",
-                    analysed_terms(F.col("text"), max_token_bytes).alias("toks"))
-    exploded = toks.select(
-        "notebook_id", "path", "field",
-        quantize_length(F.size("toks").cast("bigint")).alias("dl_q"),
-        F.inline("toks"),
-    )
-    return postings_from_tokens(exploded)
-
-
-def postings_from_tokens(tokens: DataFrame) -> DataFrame:
-    """Group tokens (``notebook_id, path, field, pos, term[, dl_q]``) into postings."""
-    aggs = [F.count(F.lit(1)).alias("tf"),
-            F.array_sort(F.collect_list("pos")).alias("positions")]
-    if "dl_q" in tokens.columns:
-        aggs.append(F.first("dl_q").alias("dl_q"))
-    return tokens.groupBy("notebook_id", "field", "term", "path").agg(*aggs)
+    # The note key's hash is carried as an extra grouping key (it is a function
+    # of notebook and path, so groups do not change); later steps then see
+    # the partitioning they need even when the collection id is a constant.
+    parts = notes.withColumn("_nk", F.xxhash64("notebook_id", "path")).repartition("_nk")
+    toks = _field_texts(parts, fields, extra=["_nk"])
+    runs = toks.select("notebook_id", "path", "field", "_nk",
+                       F.posexplode(token_array(F.col("text"))).alias("pos", "raw"))
+    kept = runs.filter(is_kept(F.col("raw"), max_token_bytes)).select(
+        "notebook_id", "path", "field", "_nk", "pos", lower_term(F.col("raw")).alias("term"))
+    post = postings_from_tokens(kept, extra=["_nk"])
+    per_field = Window.partitionBy("_nk", "notebook_id", "path", "field")
+    return post.withColumn("dl_q", quantize_length(F.sum("tf").over(per_field))).drop("_nk")
+
+
+def postings_from_tokens(tokens: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Group tokens (``notebook_id, path, field, pos, term``) into postings."""
+    return tokens.groupBy(*(extra or []), "notebook_id", "field", "term", "path").agg(
+        F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions"))
 
 
 def field_stats(doc_lens: DataFrame) -> DataFrame:
@@ -191,8 +199,6 @@ def term_dictionary(postings: DataFrame, field: str = "body") -> DataFrame:
 
 def top_terms(postings: DataFrame, n: int = 20, field: str = "body") -> DataFrame:
     """Each collection's ``n`` most widespread terms (df, then cf, then term)."""
-    from pyspark.sql import Window
-
     d = term_dictionary(postings, field)
     w = Window.partitionBy("notebook_id").orderBy(F.desc("df"), F.desc("cf"), F.asc("term"))
     return (d.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)

@@ -21,11 +21,7 @@ from pyspark.sql import functions as F
 
 from inkdex.functions.text import DEFAULT_FIELD, KEY_FIELD, TEXT_FIELDS
 from inkdex.operators.indexing import Index
-from inkdex.operators.search import (
-    analyse_literal,
-    clauses_for_notebooks,
-    match_queries,
-)
+from inkdex.operators.search import analyse_literal, analyse_literals, literal_hits
 
 HIT_COLUMNS = ["notebook_id", "path", "score"]
 
@@ -51,9 +47,9 @@ def _empty_hits(ix: Index) -> DataFrame:
 
 def _run(ix: Index, rows: list[tuple], terms: list[str]) -> DataFrame:
     spark = ix.notes.sparkSession
-    clauses = clauses_for_notebooks(spark, rows, ix.field_stats.select("notebook_id").distinct())
-    hits, _ = match_queries(ix, clauses, term_filter=terms)
-    return hits.select(*HIT_COLUMNS)
+    toks = analyse_literals(spark, [r[3] for r in rows])
+    analysed = {r[0]: ([] if r[2] == KEY_FIELD else t) for r, t in zip(rows, toks)}
+    return literal_hits(ix, rows, analysed).select(*HIT_COLUMNS)
 
 
 def match_term(ix: Index, word: str, field: str = DEFAULT_FIELD,

@@ -326,6 +326,104 @@ def clauses_for_notebooks(spark: SparkSession, rows: list[tuple], notebooks: Dat
         .select(*CLAUSE_COLUMNS)
 
 
+def _shift_by(rel: int):
+    """Element function subtracting ``rel`` (one parameter, as ``transform`` expects)."""
+    return lambda x: x - F.lit(rel)
+
+
+def _literal_clause_hits(ix: Index, clause: tuple, toks: list[tuple[int, str]],
+                         k1: float, b: float) -> DataFrame:
+    """Hits of one literal clause: ``notebook_id, path, score``.
+
+    Every postings access filters ``field`` and ``term`` with literals, which
+    Parquet uses to skip row groups of the sorted postings.
+    """
+    _, occur, field, text, boost = clause
+    fs = ix.field_stats.filter(F.col("field") == field).select("notebook_id", "n_docs", "avgdl")
+    if field == KEY_FIELD:
+        body_n = ix.field_stats.filter(F.col("field") == DEFAULT_FIELD).select("notebook_id", "n_docs")
+        hits = ix.notes.filter(F.col("path") == F.lit(text)).select("notebook_id", "path").join(
+            body_n, "notebook_id")
+        return hits.select("notebook_id", "path",
+                           (F.lit(boost) * idf(F.col("n_docs"), F.lit(1))).alias("score"))
+    post = ix.postings.filter(F.col("field") == F.lit(field))
+    ts = ix.term_stats.filter(F.col("field") == F.lit(field))
+    if len(toks) == 1:
+        term = toks[0][1]
+        p = post.filter(F.col("term") == F.lit(term)).select("notebook_id", "path", "tf", "dl_q")
+        t = ts.filter(F.col("term") == F.lit(term)).select("notebook_id", "idf")
+        j = p.join(t, "notebook_id").join(fs, "notebook_id")
+        return j.select("notebook_id", "path", (F.lit(boost) * bm25(
+            F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), k1, b)).alias("score"))
+    joined = None
+    idf_sum = None
+    for i, (rel, term) in enumerate(toks):
+        p = post.filter(F.col("term") == F.lit(term)).select(
+            "notebook_id", "path", F.col("dl_q").alias(f"_d{i}"),
+            F.transform("positions", _shift_by(rel)).alias(f"_s{i}"))
+        joined = p if joined is None else joined.join(p, ["notebook_id", "path"])
+        t = ts.filter(F.col("term") == F.lit(term)).select("notebook_id", F.col("idf").alias(f"_i{i}"))
+        idf_sum = t if idf_sum is None else idf_sum.join(t, "notebook_id")
+    starts = F.col("_s0")
+    for i in range(1, len(toks)):
+        starts = F.array_intersect(starts, F.col(f"_s{i}"))
+    total_idf = sum((F.col(f"_i{i}") for i in range(1, len(toks))), F.col("_i0"))
+    j = (joined.withColumn("tf", F.size(starts)).filter(F.col("tf") > 0)
+         .join(idf_sum.select("notebook_id", total_idf.alias("idf")), "notebook_id")
+         .join(fs, "notebook_id"))
+    return j.select("notebook_id", "path", (F.lit(boost) * bm25(
+        F.col("tf"), F.col("idf"), F.col("_d0"), F.col("avgdl"), k1, b)).alias("score"))
+
+
+def literal_hits(ix: Index, rows: list[tuple], analysed: dict[int, list[tuple[int, str]]],
+                 k1: float = K1, b: float = B) -> DataFrame:
+    """Notes matching one query of literal clauses, per collection, unranked.
+
+    ``rows`` are ``(clause_id, occur, field, text, boost)``; ``analysed`` maps
+    each clause id to its ``(rel, term)`` tokens (ignored for ``path``).
+    Clauses without tokens are dropped. Returns ``notebook_id, path, score``.
+    """
+    spark = ix.notes.sparkSession
+    kept = [r for r in rows if r[2] == KEY_FIELD or analysed.get(r[0])]
+    if not kept:
+        return spark.createDataFrame([], "notebook_id bigint, path string, score double")
+    n_must = sum(1 for r in kept if r[1] == "must")
+    parts = [_literal_clause_hits(ix, r, analysed.get(r[0], []), k1, b)
+             .select("notebook_id", "path", F.lit(r[1]).alias("occur"), "score") for r in kept]
+    u = parts[0]
+    for part in parts[1:]:
+        u = u.unionByName(part)
+    g = u.groupBy("notebook_id", "path").agg(
+        F.sum(F.when(F.col("occur") != "must_not", F.col("score"))).alias("score"),
+        F.count(F.when(F.col("occur") == "must", 1)).alias("must_hits"),
+        F.count(F.when(F.col("occur") == "should", 1)).alias("should_hits"),
+        F.max(F.col("occur") == "must_not").alias("excluded"))
+    cond = (F.col("must_hits") == n_must) if n_must else (F.col("should_hits") > 0)
+    return g.filter(~F.col("excluded") & cond).select("notebook_id", "path", "score")
+
+
+def analyse_literal_tokens(spark: SparkSession, text: str,
+                           max_token_bytes: int = MAX_TOKEN_BYTES) -> list[tuple[int, str]]:
+    """``(rel, term)`` tokens of a literal operand, positions relative to the first."""
+    return analyse_literals(spark, [text], max_token_bytes)[0]
+
+
+def analyse_literals(spark: SparkSession, texts: list[str],
+                     max_token_bytes: int = MAX_TOKEN_BYTES) -> list[list[tuple[int, str]]]:
+    """Analyse several literal operands in one small Spark job (same rules as notes)."""
+    if not texts:
+        return []
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r["i"]: r["t"] for r in
+           df.select("i", analysed_terms(F.col("text"), max_token_bytes).alias("t")).collect()}
+    out = []
+    for i in range(len(texts)):
+        toks = [(r["pos"], r["term"]) for r in got[i]]
+        base = toks[0][0] if toks else 0
+        out.append([(p - base, t) for p, t in toks])
+    return out
+
+
 def search(ix: Index, should=(), must=(), must_not=(), notebook_id: int | None = None,
            k: int = TOP_K, with_snippets: bool = True, field: str = DEFAULT_FIELD,
            k1: float = K1, b: float = B, snippet_bytes: int = SNIPPET_BYTES) -> DataFrame:
@@ -337,20 +435,18 @@ def search(ix: Index, should=(), must=(), must_not=(), notebook_id: int | None =
     """
     spark = ix.notes.sparkSession
     rows = literal_clauses(spark, should, must, must_not, field)
-    analysed = {r[0]: ([] if r[2] == KEY_FIELD else analyse_literal(spark, r[3])) for r in rows}
+    toks = analyse_literals(spark, [r[3] for r in rows])
+    analysed = {r[0]: ([] if r[2] == KEY_FIELD else t) for r, t in zip(rows, toks)}
     kept = [r for r in rows if r[2] == KEY_FIELD or analysed[r[0]]]
     if kept and all(r[1] == "must_not" for r in kept):
         raise ValueError("a query of only must_not clauses matches nothing by itself")
-    terms = sorted({t for toks in analysed.values() for t in toks})
-    nbs = ix.field_stats.select("notebook_id").distinct()
     if notebook_id is not None:
-        nbs = nbs.filter(F.col("notebook_id") == F.lit(notebook_id))
         ix = _restrict(ix, notebook_id)
-    clauses = clauses_for_notebooks(spark, rows, nbs)
-    res = search_many(ix, clauses, k=k, k1=k1, b=b, term_filter=terms).results
+    hits = literal_hits(ix, rows, analysed, k1, b)
+    res = top_k(hits, k, "notebook_id")
     if with_snippets:
         body_terms = sorted({t for r in rows if r[2] == DEFAULT_FIELD and r[1] != "must_not"
-                             for t in analysed[r[0]]})
+                             for _, t in analysed[r[0]]})
         res = snippets(ix, res, body_terms, snippet_bytes)
     cols = ["rank", "path", "score"] + (["snippet"] if with_snippets else [])
     if notebook_id is None:
@@ -380,18 +476,14 @@ def fetch_stored(ix: Index, hits: DataFrame) -> DataFrame:
 def term_weights(ix: Index, hits: DataFrame, terms: list[str] | DataFrame,
                  field: str = DEFAULT_FIELD) -> DataFrame:
     """Per collection of ``hits``: map of query term to ``1 / (1 + df)``."""
-    spark = hits.sparkSession
+    ts = ix.term_stats.filter(F.col("field") == field)
     if isinstance(terms, list):
-        tdf = spark.createDataFrame([(t,) for t in terms], "term string")
-        ts = ix.term_stats.filter((F.col("field") == field) & F.col("term").isin(terms))
+        ts = ts.filter(F.col("term").isin(terms))
     else:
-        tdf = terms.select("term")
-        ts = ix.term_stats.filter(F.col("field") == field)
-    nbs = hits.select("notebook_id").distinct()
-    w = (nbs.crossJoin(F.broadcast(tdf.distinct()))
-         .join(ts.select("notebook_id", "term", "df"), ["notebook_id", "term"], "left")
-         .select("notebook_id", "term",
-                 (F.lit(1.0) / (F.lit(1.0) + F.coalesce(F.col("df"), F.lit(0)))).alias("w")))
+        ts = ts.join(terms.select("term").distinct(), "term", "left_semi")
+    # A term absent from a notebook occurs in none of its notes, so it needs no weight.
+    w = ts.join(hits.select("notebook_id").distinct(), "notebook_id", "left_semi").select(
+        "notebook_id", "term", (F.lit(1.0) / (F.lit(1.0) + F.col("df"))).alias("w"))
     return w.groupBy("notebook_id").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("weights"))
 
