@@ -24,11 +24,21 @@ from inkdex.operators.indexing import (
     term_stats,
 )
 from inkdex.operators.versions import NOTE_FIELDS, dedupe_log, revision_diff, snapshot_at_revisions
-from inkdex.sources.storage import IndexStore, load_extra, load_index
+from inkdex.sources.storage import IndexStore, chain_depth, load_extra, load_index
 
 CURSOR_COLUMNS = "notebook_id bigint, indexed_rev bigint"
 
 
+def change_rows(changes: DataFrame):
+    """The rows a change set adds: ``(removed_keys, notes, postings, doc_lengths)``.
+
+    Only added and modified notes are analysed.
+    """
+    keys = changes.select("notebook_id", "path").distinct()
+    upserts = changes.filter(F.col("status").isin("added", "modified")).select(*NOTE_COLUMNS)
+    return keys, upserts, build_postings(upserts), doc_lengths(upserts)
+
+
 def apply_changes(ix: Index, changes: DataFrame) -> Index:
     """Update ``ix`` with net ``changes`` (``notebook_id, path, status`` + fields).
 
@@ -37,13 +47,12 @@ def apply_changes(ix: Index, changes: DataFrame) -> Index:
     result equals a rebuild. Applying the same changes twice is harmless and
     deleting an absent path does nothing.
     """
-    keys = changes.select("notebook_id", "path").distinct()
-    upserts = changes.filter(F.col("status").isin("added", "modified")).select(*NOTE_COLUMNS)
+    keys, upserts, new_postings, new_lens = change_rows(changes)
     notes = ix.notes.join(keys, ["notebook_id", "path"], "left_anti").unionByName(upserts)
     postings = (ix.postings.join(keys, ["notebook_id", "path"], "left_anti")
-                .unionByName(build_postings(upserts)))
+                .unionByName(new_postings))
     lens = (ix.doc_lengths.join(keys, ["notebook_id", "path"], "left_anti")
-            .unionByName(doc_lengths(upserts)))
+            .unionByName(new_lens))
     fstats = field_stats(lens)
     return Index(notes, postings, lens, term_stats(postings, fstats), fstats)
 
@@ -80,15 +89,14 @@ def pending_changes(log: DataFrame, cursors: DataFrame, commits: DataFrame):
     return changes, bad
 
 
-def plan_sync(ix: Index, cursors: DataFrame, log: DataFrame, commits: DataFrame):
-    """The synced index, the new cursors and the per-notebook report.
+def plan_sync(cursors: DataFrame, log: DataFrame, commits: DataFrame):
+    """The net changes to apply, the new cursors and the per-notebook report.
 
-    Returns ``(index, cursors, report)``; nothing is written.
+    Returns ``(changes, cursors, report)``; nothing is written.
     """
     checked = check_cursors(cursors, commits)
     ok = checked.filter(F.col("cursor_valid") & F.col("target_rev").isNotNull())
     changes = revision_diff(dedupe_log(log), ok, "indexed_rev", "target_rev")
-    new_ix = apply_changes(ix, changes)
     counts = changes.groupBy("notebook_id").agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("added", "modified", "deleted")])
     valid = F.col("cursor_valid")
@@ -100,7 +108,7 @@ def plan_sync(ix: Index, cursors: DataFrame, log: DataFrame, commits: DataFrame)
           for s in ("added", "modified", "deleted")],
         F.when(valid, F.lit("ok")).otherwise(F.lit("bad_cursor")).alias("status"))
     new_cursors = report.select("notebook_id", F.col("new_rev").alias("indexed_rev"))
-    return new_ix, new_cursors, report
+    return changes, new_cursors, report
 
 
 def initialize_store(store: IndexStore, log: DataFrame, cursors: DataFrame,
@@ -117,7 +125,28 @@ def initialize_store(store: IndexStore, log: DataFrame, cursors: DataFrame,
     return path
 
 
-def sync_store(store: IndexStore, log: DataFrame, commits: DataFrame) -> tuple[DataFrame, str]:
+MAX_CHAIN = 8
+
+
+def publish_changes(store: IndexStore, parent: str, ix: Index, changes: DataFrame,
+                    extra: dict[str, DataFrame], max_chain: int | None = None) -> str:
+    """Publish ``changes`` over the version at ``parent``.
+
+    Normally a delta version (its write scales with the change); once the
+    chain of deltas reaches ``max_chain`` a full compacted version instead.
+    """
+    spark = ix.notes.sparkSession
+    limit = MAX_CHAIN if max_chain is None else max_chain
+    if chain_depth(spark, parent) + 1 >= limit:
+        _, path = store.publish(apply_changes(ix, changes), extra=extra)
+        return path
+    keys, notes, postings, lens = change_rows(changes)
+    _, path = store.publish_delta(parent, keys, notes, postings, lens, extra=extra)
+    return path
+
+
+def sync_store(store: IndexStore, log: DataFrame, commits: DataFrame,
+               max_chain: int | None = None) -> tuple[DataFrame, str]:
     """Sync the latest committed version of ``store`` and publish the result.
 
     Returns the report (``notebook_id, new_rev, added, modified, deleted,
@@ -130,8 +159,9 @@ def sync_store(store: IndexStore, log: DataFrame, commits: DataFrame) -> tuple[D
     _, path = latest
     ix = load_index(spark, path)
     cursors = load_extra(spark, path, "cursors")
-    new_ix, new_cursors, report = plan_sync(ix, cursors, log, commits)
-    _, new_path = store.publish(new_ix, extra={"cursors": new_cursors, "report": report})
+    changes, new_cursors, report = plan_sync(cursors, log, commits)
+    new_path = publish_changes(store, path, ix, changes,
+                               {"cursors": new_cursors, "report": report}, max_chain)
     return load_extra(spark, new_path, "report"), new_path
 
 
@@ -166,11 +196,10 @@ def sync_revision_steps(store: IndexStore, log: DataFrame, commits: DataFrame,
             break
         ix = load_index(spark, path)
         changes = revision_diff(log, step, "indexed_rev", "next_rev")
-        new_ix = apply_changes(ix, changes)
         moved = step.select("notebook_id", F.col("next_rev").alias("_n"))
         new_cursors = (cursors.join(moved, "notebook_id", "left")
                        .select("notebook_id", F.coalesce("_n", "indexed_rev").alias("indexed_rev")))
-        store.publish(new_ix, extra={"cursors": new_cursors})
+        publish_changes(store, path, ix, changes, {"cursors": new_cursors})
         steps += 1
     _, path = store.latest()
     final = load_extra(spark, path, "cursors")
@@ -238,7 +267,7 @@ def sync_each_revision(store: IndexStore, log: DataFrame, commits: DataFrame) ->
     final = checked.select("notebook_id", F.when(
         F.col("cursor_valid"), F.coalesce("target_rev", "indexed_rev")).otherwise(
         F.col("indexed_rev")).alias("indexed_rev"))
-    _, path = store.publish(apply_changes(ix, net), extra={
+    path = publish_changes(store, latest[1], ix, net, {
         "cursors": final, "cursor_progress": progress,
         "revision_changes": revision_changes(log, pending)})
     applied = load_extra(spark, path, "cursor_progress").groupBy("notebook_id").agg(

@@ -25,6 +25,9 @@ from inkdex.operators.indexing import Index, field_stats, term_stats
 
 MARKER = "_COMMITTED"
 INDEX_TABLES = ("notes", "postings", "doc_lengths", "term_stats", "field_stats")
+# Tables a delta version writes: the changed notes' rows and the keys it replaces.
+DELTA_TABLES = ("notes", "postings", "doc_lengths", "removed")
+LINEAGE = "lineage"
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -123,13 +126,93 @@ def save_index(ix: Index, path: str, extra: dict[str, DataFrame] | None = None)
     return load_index(spark, base)
 
 
+def save_delta(spark: SparkSession, path: str, parent: str, removed: DataFrame,
+               notes: DataFrame, postings: DataFrame, lens: DataFrame,
+               extra: dict[str, DataFrame] | None = None) -> Index:
+    """Write a delta version over the committed index at ``parent``.
+
+    ``removed`` lists the ``(notebook_id, path)`` keys whose earlier rows stop
+    counting (every changed note: deleted, modified or added); ``notes``,
+    ``postings`` and ``lens`` are the rows of the added and modified notes.
+    Writing costs the size of the change, not of the corpus.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(f"index target already exists: {path}")
+    base = path.rstrip("/")
+    depth = _chain_depth(spark, parent) + 1
+    tables = {"removed": removed.select("notebook_id", "path").distinct(), "notes": notes,
+              "postings": postings, "doc_lengths": lens}
+    for name, df in tables.items():
+        _layout(name, df).write.mode("errorifexists").parquet(f"{base}/{name}")
+    spark.createDataFrame([(parent.rstrip("/"), depth)], "parent string, depth int") \
+        .coalesce(1).write.parquet(f"{base}/{LINEAGE}")
+    for name, df in (extra or {}).items():
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    write_marker(spark, base)
+    return load_index(spark, base)
+
+
+def _lineage(spark: SparkSession, path: str):
+    base = path.rstrip("/")
+    if not path_exists(spark, f"{base}/{LINEAGE}"):
+        return None
+    row = spark.read.parquet(f"{base}/{LINEAGE}").first()
+    return row["parent"], row["depth"]
+
+
+def _chain_depth(spark: SparkSession, path: str) -> int:
+    lin = _lineage(spark, path)
+    return 0 if lin is None else lin[1]
+
+
+def chain_depth(spark: SparkSession, path: str) -> int:
+    """Number of delta versions between ``path`` and its full base version."""
+    return _chain_depth(spark, path)
+
+
 def load_index(spark: SparkSession, path: str) -> Index:
-    """Open a committed index folder written by :func:`save_index`."""
+    """Open a committed index folder, full or a delta over earlier versions.
+
+    For a chain of deltas, each table is the union of the base and every
+    delta, each row tagged with its segment number; a row counts unless a
+    later segment lists its key as removed, which is one join per table
+    whatever the chain length. Statistics of a delta chain are derived from
+    the visible rows; filters on ``term`` still reach the postings scans.
+    """
     base = path.rstrip("/")
     if not path_exists(spark, f"{base}/{MARKER}"):
         raise FileNotFoundError(f"no committed index at {path}")
-    t = {n: spark.read.parquet(f"{base}/{n}") for n in INDEX_TABLES}
-    return Index(t["notes"], t["postings"], t["doc_lengths"], t["term_stats"], t["field_stats"])
+    chain = [base]
+    lin = _lineage(spark, base)
+    while lin is not None:
+        chain.append(lin[0])
+        if not path_exists(spark, f"{lin[0]}/{MARKER}"):
+            raise FileNotFoundError(f"missing committed parent version {lin[0]}")
+        lin = _lineage(spark, lin[0])
+    if len(chain) == 1:
+        t = {n: spark.read.parquet(f"{base}/{n}") for n in INDEX_TABLES}
+        return Index(t["notes"], t["postings"], t["doc_lengths"], t["term_stats"], t["field_stats"])
+    chain.reverse()  # base first
+    from pyspark.sql import functions as F
+
+    touched = None
+    for seq, folder in enumerate(chain[1:], start=1):
+        r = spark.read.parquet(f"{folder}/removed").withColumn("_seq", F.lit(seq))
+        touched = r if touched is None else touched.unionByName(r)
+    touched = touched.groupBy("notebook_id", "path").agg(F.max("_seq").alias("_touched"))
+
+    def visible(name: str) -> DataFrame:
+        parts = None
+        for seq, folder in enumerate(chain):
+            df = spark.read.parquet(f"{folder}/{name}").withColumn("_seq", F.lit(seq))
+            parts = df if parts is None else parts.unionByName(df)
+        j = parts.join(touched, ["notebook_id", "path"], "left")
+        return (j.filter(F.col("_touched").isNull() | (F.col("_seq") >= F.col("_touched")))
+                .drop("_seq", "_touched"))
+
+    notes, postings, lens = visible("notes"), visible("postings"), visible("doc_lengths")
+    fstats = field_stats(lens)
+    return Index(notes, postings, lens, term_stats(postings, fstats), fstats)
 
 
 def load_extra(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -175,3 +258,9 @@ class IndexStore:
     def publish(self, ix: Index, extra: dict[str, DataFrame] | None = None) -> tuple[Index, str]:
         target = self.next_path()
         return save_index(ix, target, extra), target
+
+    def publish_delta(self, parent: str, removed: DataFrame, notes: DataFrame,
+                      postings: DataFrame, lens: DataFrame,
+                      extra: dict[str, DataFrame] | None = None) -> tuple[Index, str]:
+        target = self.next_path()
+        return save_delta(self.spark, target, parent, removed, notes, postings, lens, extra), target

@@ -81,3 +81,31 @@ def test_step_by_step_sync_matches_one_shot(spark, data_dir):
     a = load_index(spark, steps.latest()[1]).postings.select(*cols)
     b = load_index(spark, batch.latest()[1]).postings.select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_delta_chain_compacts_and_matches_rebuild(spark, data_dir):
+    d = f"{data_dir}/sf0.001"
+    log = spark.read.parquet(f"{d}/note_versions.parquet")
+    commits = spark.read.parquet(f"{d}/commits.parquet")
+    nb = commits.groupBy("notebook_id").count().filter(F.col("count") >= 6) \
+        .orderBy("count", "notebook_id").first()["notebook_id"]
+    c1 = commits.filter(F.col("notebook_id") == nb)
+    cursors = spark.createDataFrame([(nb, None)], "notebook_id bigint, indexed_rev bigint")
+    store = IndexStore(spark, fresh_dir(spark, "chain"))
+    maintenance.initialize_store(store, log, cursors, c1)
+    original = maintenance.MAX_CHAIN
+    maintenance.MAX_CHAIN = 3
+    try:
+        maintenance.sync_revision_steps(store, log, c1)
+    finally:
+        maintenance.MAX_CHAIN = original
+    from inkdex.sources.storage import chain_depth
+    assert chain_depth(spark, store.latest()[1]) < 3
+    cols = ["notebook_id", "field", "term", "path", "tf", "positions"]
+    got = load_index(spark, store.latest()[1])
+    want = _rebuild(log.filter(F.col("notebook_id") == nb))
+    a, b = got.postings.select(*cols), want.postings.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ta = got.term_stats.select("notebook_id", "field", "term", "df", F.round("idf", 9))
+    tb = want.term_stats.select("notebook_id", "field", "term", "df", F.round("idf", 9))
+    assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
