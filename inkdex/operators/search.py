@@ -114,17 +114,47 @@ def validate_queries(analysed: DataFrame, queries: DataFrame) -> DataFrame:
 
 def _runnable_clauses(analysed: DataFrame, verdict: DataFrame) -> DataFrame:
     ok = verdict.filter(F.col("status") == "ok").select("query_id", "n_must")
-    return analysed.filter(F.col("kept")).join(ok, "query_id")
+    return merge_repeated(analysed.filter(F.col("kept")).join(ok, "query_id"))
+
+
+def merge_repeated(clauses: DataFrame) -> DataFrame:
+    """Merge identical clauses of a query into one with a multiplicity ``mult``.
+
+    Repeated clauses score each time, so a clause repeated ``m`` times
+    contributes ``m`` times its score and counts ``m`` times as a match;
+    merging first means the postings are joined once per distinct clause.
+    Text clauses are identical when their analysed tokens are.
+    """
+    key = F.when(F.col("kind") == "raw", F.col("text"))
+    extra = [c for c in ("eff_rev",) if c in clauses.columns]
+    return (clauses.withColumn("_key", key)
+            .groupBy("query_id", "notebook_id", "occur", "field", "kind", "boost", "toks", "_key",
+                     "n_must", *extra)
+            .agg(F.min("clause_id").alias("clause_id"), F.first("text").alias("text"),
+                 F.count(F.lit(1)).alias("mult"))
+            .drop("_key"))
 
 
 def query_tokens(runnable: DataFrame) -> DataFrame:
     """One row per token of each text clause, with ``rel`` and ``n_tok``."""
     t = runnable.filter(F.col("kind") == "text").withColumn("n_tok", F.size("toks"))
-    return t.select("query_id", "notebook_id", "clause_id", "occur", "field", "boost",
+    return t.select("query_id", "notebook_id", "clause_id", "occur", "field", "boost", "mult",
                     "n_must", "n_tok", *[c for c in ("eff_rev",) if c in t.columns],
                     F.inline("toks")).withColumnRenamed("pos", "rel")
 
 
+BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is a cheap job over a query-side table; above the bound the
+    join is left to Spark's sort-merge join and adaptive skew handling.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def _phrase_tf(shifted: Column) -> Column:
     """Number of start positions shared by every token's shifted positions."""
     first = F.element_at(shifted, 1)
@@ -150,23 +180,30 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
     frequency is counted from the candidate postings themselves.
     Returns ``query_id, notebook_id, clause_id, occur, n_must, path, score``.
     """
-    cand = qtok.join(postings, ["notebook_id", "field", "term"])
-    if validity:
-        cand = cand.filter((F.col("from_rev") <= F.col("eff_rev"))
-                           & (F.col("to_rev").isNull() | (F.col("eff_rev") < F.col("to_rev"))))
-    if token_idf is None:
+    avg = stats.select("query_id", "field", "avgdl")
+    if token_idf is not None:
+        # Statistics go onto the (small) query side before the one big join.
+        side = qtok.join(token_idf, ["query_id", "clause_id", "rel"]).join(avg, ["query_id", "field"])
+        cand = bounded_broadcast(side).join(postings, ["notebook_id", "field", "term"])
+    else:
+        cand = bounded_broadcast(qtok).join(postings, ["notebook_id", "field", "term"])
+        if validity:
+            cand = cand.filter((F.col("from_rev") <= F.col("eff_rev"))
+                               & (F.col("to_rev").isNull() | (F.col("eff_rev") < F.col("to_rev"))))
         dfs = cand.groupBy("query_id", "clause_id", "rel").agg(F.count(F.lit(1)).alias("df"))
         n = stats.select("query_id", "field", "n_docs")
-        token_idf = (qtok.select("query_id", "clause_id", "rel", "field").distinct()
+        per_token = (qtok.select("query_id", "clause_id", "rel", "field").distinct()
                      .join(dfs, ["query_id", "clause_id", "rel"])
                      .join(n, ["query_id", "field"])
-                     .select("query_id", "clause_id", "rel", idf(F.col("n_docs"), F.col("df")).alias("idf")))
-    cand = (cand.join(token_idf, ["query_id", "clause_id", "rel"])
-            .join(stats.select("query_id", "field", "avgdl"), ["query_id", "field"]))
+                     .join(avg, ["query_id", "field"])
+                     .select("query_id", "clause_id", "rel", "avgdl",
+                             idf(F.col("n_docs"), F.col("df")).alias("idf")))
+        cand = cand.join(bounded_broadcast(per_token), ["query_id", "clause_id", "rel"])
 
-    keys = ["query_id", "notebook_id", "clause_id", "occur", "n_must", "path"]
+    keys = ["query_id", "notebook_id", "clause_id", "occur", "n_must", "mult", "path"]
+    weight = F.col("boost") * F.col("mult")
     terms = cand.filter(F.col("n_tok") == 1).select(
-        *keys, (F.col("boost") * bm25(F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), k1, b))
+        *keys, (weight * bm25(F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), k1, b))
         .alias("score"))
 
     phr = (cand.filter(F.col("n_tok") > 1)
@@ -178,7 +215,7 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
            .withColumn("tf", _phrase_tf(F.col("sh")))
            .filter(F.col("tf") > 0))
     phrases = phr.select(
-        *keys, (F.col("boost") * bm25(F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), k1, b))
+        *keys, (weight * bm25(F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), k1, b))
         .alias("score"))
 
     p = qpath.join(live.withColumnRenamed("path", "text"), ["notebook_id", "text"])
@@ -187,8 +224,8 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
                      & (F.col("to_rev").isNull() | (F.col("eff_rev") < F.col("to_rev"))))
     n_body = stats.filter(F.col("field") == DEFAULT_FIELD).select("query_id", "n_docs")
     paths = p.join(n_body, "query_id").select(
-        "query_id", "notebook_id", "clause_id", "occur", "n_must", F.col("text").alias("path"),
-        (F.col("boost") * idf(F.col("n_docs"), F.lit(1))).alias("score"))
+        "query_id", "notebook_id", "clause_id", "occur", "n_must", "mult", F.col("text").alias("path"),
+        (F.col("boost") * F.col("mult") * idf(F.col("n_docs"), F.lit(1))).alias("score"))
     return terms.unionByName(phrases).unionByName(paths)
 
 
@@ -196,8 +233,8 @@ def combine(hits: DataFrame) -> DataFrame:
     """Apply the Boolean rules and sum clause scores per query and note."""
     g = hits.groupBy("query_id", "notebook_id", "path").agg(
         F.sum(F.when(F.col("occur") != "must_not", F.col("score"))).alias("score"),
-        F.count(F.when(F.col("occur") == "must", 1)).alias("must_hits"),
-        F.count(F.when(F.col("occur") == "should", 1)).alias("should_hits"),
+        F.sum(F.when(F.col("occur") == "must", F.col("mult")).otherwise(F.lit(0))).alias("must_hits"),
+        F.sum(F.when(F.col("occur") == "should", F.col("mult")).otherwise(F.lit(0))).alias("should_hits"),
         F.max(F.col("occur") == "must_not").alias("excluded"),
         F.first("n_must").alias("n_must"),
     )
@@ -232,7 +269,7 @@ def latest_token_idf(qtok: DataFrame, ix: Index) -> DataFrame:
 def _split(runnable: DataFrame):
     qtok = query_tokens(runnable)
     qpath = runnable.filter(F.col("kind") == "raw").select(
-        "query_id", "notebook_id", "clause_id", "occur", "boost", "n_must", "text",
+        "query_id", "notebook_id", "clause_id", "occur", "boost", "mult", "n_must", "text",
         *[c for c in ("eff_rev",) if c in runnable.columns])
     qfields = runnable.select("query_id", "notebook_id").distinct().crossJoin(
         F.broadcast(runnable.sparkSession.createDataFrame(
