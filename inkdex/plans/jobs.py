@@ -54,7 +54,12 @@ def _latest_notes(spark, d) -> DataFrame:
 
 
 def _latest_index(spark, d) -> indexing.Index:
-    return indexing.build_index(_latest_notes(spark, d))
+    """The latest snapshot's index, saved once under the scratch folder.
+
+    Saving lets every later access read Parquet (term filters reach the
+    scans) instead of re-analysing the notes for each table that uses them.
+    """
+    return save_index(indexing.build_index(_latest_notes(spark, d)), fresh_dir(spark, "latest-index"))
 
 
 def _kinds(spark, d) -> DataFrame:
@@ -83,13 +88,12 @@ def to_notes_documents(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_index(spark: SparkSession, d: str) -> DataFrame:
-    saved = save_index(_latest_index(spark, d), fresh_dir(spark, "index"))
-    return saved.public_postings()
+    return _latest_index(spark, d).public_postings()
 
 
 def save_and_reopen_index(spark: SparkSession, d: str) -> DataFrame:
     target = fresh_dir(spark, "index")
-    save_index(_latest_index(spark, d), target)
+    save_index(indexing.build_index(_latest_notes(spark, d)), target)
     reopened = load_index(spark, target)
     try:
         save_index(reopened, target)
@@ -108,7 +112,7 @@ def tokenize(spark, d):
 
 
 def build_postings(spark, d):
-    return _latest_index(spark, d).public_postings()
+    return indexing.build_index(_latest_notes(spark, d)).public_postings()
 
 
 def doc_lengths(spark, d):
@@ -259,15 +263,20 @@ def approx_hit_counts(spark, d):
     return approx.hit_counts(hits, searches)
 
 
+def _documents_index(spark, d) -> indexing.Index:
+    return save_index(indexing.build_index(documents_as_notes(table(spark, d, "documents"))),
+                      fresh_dir(spark, "documents-index"))
+
+
 def search_documents_flagship(spark, d):
-    ix = indexing.build_index(documents_as_notes(table(spark, d, "documents")))
+    ix = _documents_index(spark, d)
     return search.search(ix, should=FLAGSHIP, notebook_id=0)
 
 
 def search_many_benchmark(spark, d):
     items = table(spark, d, "benchmark")
     clauses = search.token_clauses(items.select(F.col("item_id").alias("query_id"), "text"))
-    ix = indexing.build_index(documents_as_notes(table(spark, d, "documents")))
+    ix = _documents_index(spark, d)
     res = search.search_many(ix, clauses, items.select(F.col("item_id").alias("query_id")))
     return res.results.select(F.col("query_id").alias("item_id"), "rank", "path", "score")
 
