@@ -11,7 +11,7 @@ cursor never runs ahead of the index and a replay is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkdex.operators.indexing import (
@@ -23,6 +23,7 @@ from inkdex.operators.indexing import (
     field_stats,
     term_stats,
 )
+from inkdex.operators.ordered import neighbours, running
 from inkdex.operators.versions import NOTE_FIELDS, dedupe_log, revision_diff, snapshot_at_revisions
 from inkdex.sources.storage import IndexStore, chain_depth, load_extra, load_index
 
@@ -222,9 +223,13 @@ def revision_changes(log: DataFrame, pending: DataFrame) -> DataFrame:
     live path); rows that change nothing are left out.
     """
     rows = dedupe_log(log, ["deleted", *NOTE_FIELDS])
-    w = Window.partitionBy("notebook_id", "path").orderBy("rev")
-    prev = F.lag(F.struct("deleted", *NOTE_FIELDS)).over(w)
-    rows = rows.withColumn("_p", prev).join(pending.select("notebook_id", "rev"), ["notebook_id", "rev"])
+    prev = neighbours(rows, ["notebook_id", "path"], "rev").select(
+        "notebook_id", "path", "rev", "prev_rev")
+    before = rows.select("notebook_id", "path", F.col("rev").alias("prev_rev"),
+                         F.struct("deleted", *NOTE_FIELDS).alias("_p"))
+    rows = (rows.join(pending.select("notebook_id", "rev"), ["notebook_id", "rev"])
+            .join(prev, ["notebook_id", "path", "rev"])
+            .join(before, ["notebook_id", "path", "prev_rev"], "left"))
     was_live = F.col("_p").isNotNull() & ~F.col("_p.deleted")
     differs = F.lit(False)
     for f in NOTE_FIELDS:
@@ -259,9 +264,9 @@ def sync_each_revision(store: IndexStore, log: DataFrame, commits: DataFrame) ->
                .join(valid.select("notebook_id", "indexed_rev"), "notebook_id")
                .filter(F.col("indexed_rev").isNull() | (F.col("rev") > F.col("indexed_rev")))
                .select("notebook_id", "rev"))
-    wseq = Window.partitionBy("notebook_id").orderBy("rev")
-    progress = pending.select("notebook_id", F.row_number().over(wseq).cast("bigint").alias("step"),
-                              F.col("rev").alias("indexed_rev"))
+    progress = running(pending.withColumn("_one", F.lit(1)), ["notebook_id"], ["rev"],
+                       {"step": ("count", "_one")}).select(
+        "notebook_id", F.col("step").cast("bigint"), F.col("rev").alias("indexed_rev"))
     ok = valid.filter(F.col("target_rev").isNotNull())
     net = revision_diff(dedupe_log(log), ok, "indexed_rev", "target_rev")
     final = checked.select("notebook_id", F.when(

@@ -87,7 +87,8 @@ REVISION_INDEX = """
 WITH ch AS (SELECT notebook_id, rev, count(DISTINCT path) AS n FROM note_versions GROUP BY notebook_id, rev)
 SELECT c.notebook_id, c.rev, c.commit_id,
        row_number() OVER (PARTITION BY c.notebook_id ORDER BY c.rev, c.commit_id) AS seq,
-       lag(c.rev) OVER (PARTITION BY c.notebook_id ORDER BY c.rev, c.commit_id) AS prev_rev,
+       (SELECT max(c2.rev) FROM commits c2
+        WHERE c2.notebook_id = c.notebook_id AND c2.rev < c.rev) AS prev_rev,
        coalesce(ch.n, 0) AS changed_paths
 FROM commits c LEFT JOIN ch ON c.notebook_id = ch.notebook_id AND c.rev = ch.rev
 """
