@@ -121,3 +121,124 @@ SELECT nb.notebook_id, lat.latest_rev, nb.valid AS cursor_valid,
                    AND c.rev = nb.indexed_rev), nb.created_at))) / 1000000.0) AS BIGINT) END AS lag_seconds
 FROM nb LEFT JOIN lat ON nb.notebook_id = lat.notebook_id
 """
+
+# Analysed body terms of live notes: runs of letters or digits, lowercased, under 40 bytes.
+_LIVE_TOKENS = _LATEST + r"""
+, fields AS (
+    SELECT notebook_id, path, 'title' AS field, title AS text FROM live
+    UNION ALL SELECT notebook_id, path, 'body', body FROM live
+    UNION ALL SELECT notebook_id, path, 'mtime', mtime FROM live
+    UNION ALL SELECT notebook_id, path, 'section', section FROM live),
+runs AS (SELECT notebook_id, path, field,
+                regexp_extract_all(coalesce(text, ''), '[\p{L}\p{N}]+') AS r FROM fields),
+toks AS (SELECT notebook_id, path, field, unnest(r) AS tok, unnest(generate_series(0, len(r) - 1)) AS pos
+         FROM runs),
+kept AS (SELECT notebook_id, path, field, pos, lower(tok) AS term FROM toks WHERE strlen(tok) < 40)
+"""
+
+# Body vocabulary per notebook with document and collection frequency.
+TERM_DICTIONARY = _LIVE_TOKENS + """
+SELECT notebook_id, term, count(DISTINCT path) AS df, count(*) AS cf
+FROM kept WHERE field = 'body' GROUP BY notebook_id, term
+"""
+
+# Kept tokens per live note and field, exact and quantized.
+DOC_LENGTHS = _LIVE_TOKENS + """
+, dl AS (SELECT f.notebook_id, f.path, f.field, count(k.term) AS dl
+         FROM fields f LEFT JOIN kept k
+           ON f.notebook_id = k.notebook_id AND f.path = k.path AND f.field = k.field
+         GROUP BY f.notebook_id, f.path, f.field)
+SELECT notebook_id, path, field, dl,
+       CASE WHEN dl < 40 THEN dl
+            ELSE 24 + (((dl - 24) >> (CAST(floor(log2(dl - 24)) AS INTEGER) - 3))
+                       << (CAST(floor(log2(dl - 24)) AS INTEGER) - 3)) END AS dl_q
+FROM dl
+"""
+
+# Note count, token count and mean length per notebook and text field.
+FIELD_STATS = _LIVE_TOKENS + """
+, n AS (SELECT notebook_id, count(*) AS n_docs FROM live GROUP BY notebook_id),
+t AS (SELECT notebook_id, field, count(*) AS n_tokens FROM kept GROUP BY notebook_id, field),
+f AS (SELECT DISTINCT notebook_id, field FROM fields)
+SELECT f.notebook_id, f.field, n.n_docs, coalesce(t.n_tokens, 0) AS n_tokens,
+       coalesce(t.n_tokens, 0) / n.n_docs AS avgdl
+FROM f JOIN n ON f.notebook_id = n.notebook_id
+LEFT JOIN t ON f.notebook_id = t.notebook_id AND f.field = t.field
+"""
+
+# Document frequency and IDF per notebook, field and term.
+TERM_STATS = _LIVE_TOKENS + """
+, n AS (SELECT notebook_id, count(*) AS n_docs FROM live GROUP BY notebook_id),
+d AS (SELECT notebook_id, field, term, count(DISTINCT path) AS df FROM kept
+      GROUP BY notebook_id, field, term)
+SELECT d.notebook_id, d.field, d.term, d.df, ln(1 + (n.n_docs - d.df + 0.5) / (d.df + 0.5)) AS idf
+FROM d JOIN n ON d.notebook_id = n.notebook_id
+"""
+
+# Runs of 40 or more UTF-8 bytes, as written, with their positions.
+OVER_LONG_TOKENS = _LIVE_TOKENS + """
+SELECT notebook_id, path, field, CAST(pos AS INTEGER) AS pos, tok AS token,
+       CAST(strlen(tok) AS INTEGER) AS byte_length
+FROM toks WHERE strlen(tok) >= 40
+"""
+
+# Commits and additions, edits and deletions per notebook and month.
+NOTEBOOK_ACTIVITY = """
+WITH r AS (SELECT DISTINCT notebook_id, path, rev, deleted, committed_at FROM note_versions),
+k AS (SELECT *, lag(deleted) OVER (PARTITION BY notebook_id, path ORDER BY rev) AS prev_deleted FROM r),
+ch AS (SELECT notebook_id, CAST(date_trunc('month', committed_at) AS DATE) AS month,
+              count(*) FILTER (WHERE deleted) AS deleted,
+              count(*) FILTER (WHERE NOT deleted AND prev_deleted = false) AS edited,
+              count(*) FILTER (WHERE NOT deleted AND (prev_deleted IS NULL OR prev_deleted)) AS added
+       FROM k GROUP BY ALL),
+cm AS (SELECT c.notebook_id, CAST(date_trunc('month', c.committed_at) AS DATE) AS month,
+              count(*) AS commits,
+              count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM note_versions v
+                  WHERE v.notebook_id = c.notebook_id AND v.rev = c.rev)) AS empty_commits
+       FROM commits c GROUP BY ALL)
+SELECT cm.notebook_id, cm.month, cm.commits, cm.empty_commits,
+       coalesce(ch.added, 0) AS added, coalesce(ch.edited, 0) AS edited, coalesce(ch.deleted, 0) AS deleted
+FROM cm LEFT JOIN ch ON cm.notebook_id = ch.notebook_id AND cm.month = ch.month
+"""
+
+# Rows that arrived after a higher revision of their notebook, by direct comparison.
+LATE_VERSION_ROWS = """
+WITH r AS (SELECT DISTINCT notebook_id, path, rev, committed_at, ingested_at FROM note_versions),
+a AS (SELECT notebook_id, rev, min(ingested_at) AS arrived FROM r GROUP BY notebook_id, rev)
+SELECT r.notebook_id, r.rev, r.path,
+       CAST(floor((epoch_us(r.ingested_at) - epoch_us(r.committed_at)) / 1000000.0) AS BIGINT)
+         AS delay_seconds,
+       count(DISTINCT a.rev) AS overtaken_by
+FROM r JOIN a ON a.notebook_id = r.notebook_id AND a.rev > r.rev AND a.arrived < r.ingested_at
+GROUP BY r.notebook_id, r.rev, r.path, r.ingested_at, r.committed_at
+"""
+
+# Searched terms across the search log: distinct queries and occurrences.
+QUERY_TERM_FREQUENCY = r"""
+WITH c AS (SELECT DISTINCT * FROM search_clauses),
+t AS (SELECT c.query_id, unnest(regexp_extract_all(c.text, '[\p{L}\p{N}]+')) AS tok
+      FROM c JOIN field_specs f ON coalesce(c.field, 'body') = f.field AND f.kind = 'text')
+SELECT lower(tok) AS term, count(DISTINCT query_id) AS queries, count(*) AS occurrences
+FROM t WHERE strlen(tok) < 40 GROUP BY lower(tok)
+"""
+
+# BM25 of the body term 'fenek' in every notebook's latest snapshot (k1 1.2, b 0.75).
+MATCH_TERM = _LIVE_TOKENS + """
+, n AS (SELECT notebook_id, count(*) AS n_docs FROM live GROUP BY notebook_id),
+nt AS (SELECT notebook_id, count(*) AS n_tokens FROM kept WHERE field = 'body' GROUP BY notebook_id),
+dl AS (SELECT f.notebook_id, f.path, count(k.term) AS dl
+       FROM fields f LEFT JOIN kept k
+         ON f.notebook_id = k.notebook_id AND f.path = k.path AND f.field = k.field
+       WHERE f.field = 'body' GROUP BY f.notebook_id, f.path),
+q AS (SELECT notebook_id, path, CASE WHEN dl < 40 THEN dl
+            ELSE 24 + (((dl - 24) >> (CAST(floor(log2(dl - 24)) AS INTEGER) - 3))
+                       << (CAST(floor(log2(dl - 24)) AS INTEGER) - 3)) END AS dl_q FROM dl),
+h AS (SELECT notebook_id, path, count(*) AS tf FROM kept
+      WHERE field = 'body' AND term = 'fenek' GROUP BY notebook_id, path),
+d AS (SELECT notebook_id, count(*) AS df FROM h GROUP BY notebook_id)
+SELECT h.notebook_id, h.path,
+       ln(1 + (n.n_docs - d.df + 0.5) / (d.df + 0.5)) * 2.2 * h.tf
+         / (h.tf + 1.2 * (0.25 + 0.75 * q.dl_q / (coalesce(nt.n_tokens, 0) / n.n_docs))) AS score
+FROM h JOIN d USING (notebook_id) JOIN n USING (notebook_id) LEFT JOIN nt USING (notebook_id)
+JOIN q ON q.notebook_id = h.notebook_id AND q.path = h.path
+"""

@@ -20,6 +20,15 @@ CASES = {
     "revision_index": (jobs.revision_index, reference_sql.REVISION_INDEX),
     "to_notes_documents": (jobs.to_notes_documents, reference_sql.TO_NOTES_DOCUMENTS),
     "cursor_lag": (jobs.cursor_lag, reference_sql.CURSOR_LAG),
+    "term_dictionary": (jobs.term_dictionary, reference_sql.TERM_DICTIONARY),
+    "doc_lengths": (jobs.doc_lengths, reference_sql.DOC_LENGTHS),
+    "field_stats": (jobs.field_stats, reference_sql.FIELD_STATS),
+    "term_stats": (jobs.term_stats, reference_sql.TERM_STATS),
+    "over_long_tokens": (jobs.over_long_tokens, reference_sql.OVER_LONG_TOKENS),
+    "notebook_activity": (jobs.notebook_activity, reference_sql.NOTEBOOK_ACTIVITY),
+    "late_version_rows": (jobs.late_version_rows, reference_sql.LATE_VERSION_ROWS),
+    "query_term_frequency": (jobs.query_term_frequency, reference_sql.QUERY_TERM_FREQUENCY),
+    "match_term": (jobs.match_term, reference_sql.MATCH_TERM),
 }
 
 
