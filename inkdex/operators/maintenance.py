@@ -25,7 +25,7 @@ from inkdex.operators.indexing import (
 )
 from inkdex.operators.ordered import neighbours, running
 from inkdex.operators.versions import NOTE_FIELDS, dedupe_log, revision_diff, snapshot_at_revisions
-from inkdex.sources.storage import IndexStore, chain_depth, load_extra, load_index
+from inkdex.sources.storage import IndexStore, chain_depth, load_extra, load_index, materialize
 
 CURSOR_COLUMNS = "notebook_id bigint, indexed_rev bigint"
 
@@ -137,6 +137,8 @@ def publish_changes(store: IndexStore, parent: str, ix: Index, changes: DataFram
     chain of deltas reaches ``max_chain`` a full compacted version instead.
     """
     spark = ix.notes.sparkSession
+    # Every table of the new version reads the change set: compute it once.
+    changes = materialize(changes)
     limit = MAX_CHAIN if max_chain is None else max_chain
     if chain_depth(spark, parent) + 1 >= limit:
         _, path = store.publish(apply_changes(ix, changes), extra=extra)
