@@ -84,6 +84,21 @@ def snapshot_at_revisions(log: DataFrame, cursors: DataFrame,
     return snapshot(rows)
 
 
+def snapshot_at_revision(log: DataFrame, rev: int | None = None,
+                         commits: DataFrame | None = None) -> DataFrame:
+    """Every notebook's notes at revision ``rev`` (the latest when ``None``).
+
+    A revision that no commit (or, without ``commits``, no log row) names is
+    an error. Returns the columns of :func:`snapshot`.
+    """
+    if rev is None:
+        return snapshot(log)
+    known = commits if commits is not None else log
+    if known.filter(F.col("rev") == F.lit(rev)).limit(1).count() == 0:
+        raise ValueError(f"unknown revision: {rev}")
+    return snapshot(log.filter(F.col("rev") <= F.lit(rev)))
+
+
 def _fields_differ(a: str, b: str) -> Column:
     """True when any note field differs between structs ``a`` and ``b``."""
     cond = F.lit(False)

@@ -88,3 +88,11 @@ def test_snapshot_ignores_arrival_order(spark, data_dir, sf):
     a = V.snapshot(log)
     b = V.snapshot(log.orderBy("ingested_at").repartition(3))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_snapshot_at_revision(spark):
+    log = _log(spark)
+    assert sorted(r["path"] for r in V.snapshot_at_revision(log, 2).collect()) == ["a", "b", "c"]
+    assert sorted(r["path"] for r in V.snapshot_at_revision(log).collect()) == ["a", "c"]
+    with pytest.raises(ValueError):
+        V.snapshot_at_revision(log, 9)
