@@ -27,7 +27,7 @@ MARKER = "_COMMITTED"
 INDEX_TABLES = ("notes", "postings", "doc_lengths", "term_stats", "field_stats")
 # Tables a delta version writes: the changed notes' rows and the keys it replaces.
 DELTA_TABLES = ("notes", "postings", "doc_lengths", "removed")
-LINEAGE = "lineage"
+LINEAGE = "_PARENT"
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -110,6 +110,19 @@ def _layout(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+_SORT_KEYS = {
+    "postings": ["notebook_id", "field", "term", "path"],
+    "doc_lengths": ["notebook_id", "path", "field"],
+    "notes": ["notebook_id", "path"],
+    "removed": ["notebook_id", "path"],
+}
+
+
+def _sorted(name: str, df: DataFrame) -> DataFrame:
+    keys = _SORT_KEYS.get(name)
+    return df.sortWithinPartitions(*keys) if keys else df
+
+
 def save_index(ix: Index, path: str, extra: dict[str, DataFrame] | None = None) -> Index:
     """Write ``ix`` to the new folder ``path`` and return the saved index.
 
@@ -153,9 +166,9 @@ def save_delta(spark: SparkSession, path: str, parent: str, removed: DataFrame,
     tables = {"removed": removed.select("notebook_id", "path").distinct(), "notes": notes,
               "postings": postings, "doc_lengths": lens}
     for name, df in tables.items():
-        _layout(name, df).write.mode("errorifexists").parquet(f"{base}/{name}")
-    spark.createDataFrame([(parent.rstrip("/"), depth)], "parent string, depth int") \
-        .coalesce(1).write.parquet(f"{base}/{LINEAGE}")
+        # A delta is small next to its base: sort within files, skip the range shuffle.
+        _sorted(name, df).write.mode("errorifexists").parquet(f"{base}/{name}")
+    _write_text(spark, f"{base}/{LINEAGE}", f"{parent.rstrip('/')}\n{depth}\n")
     for name, df in (extra or {}).items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
     write_marker(spark, base)
@@ -166,8 +179,28 @@ def _lineage(spark: SparkSession, path: str):
     base = path.rstrip("/")
     if not path_exists(spark, f"{base}/{LINEAGE}"):
         return None
-    row = spark.read.parquet(f"{base}/{LINEAGE}").first()
-    return row["parent"], row["depth"]
+    parent, depth = _read_text(spark, f"{base}/{LINEAGE}").splitlines()[:2]
+    return parent, int(depth)
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _jpath(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _jpath(spark, path)
+    jio = spark.sparkContext._jvm.java.io
+    reader = jio.BufferedReader(jio.InputStreamReader(fs.open(p), "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
 
 
 def _chain_depth(spark: SparkSession, path: str) -> int:
