@@ -43,7 +43,6 @@ from inkdex.functions.text import (
 from inkdex.operators.indexing import Index
 
 TOP_K = 10
-OCCURS = ("must", "should", "must_not")
 CLAUSE_COLUMNS = ["query_id", "notebook_id", "clause_id", "occur", "field", "text", "boost"]
 
 
@@ -261,11 +260,6 @@ def latest_stats(qfields: DataFrame, ix: Index) -> DataFrame:
     return qfields.join(fs, ["notebook_id", "field"]).select("query_id", "field", "n_docs", "avgdl")
 
 
-def latest_token_idf(qtok: DataFrame, ix: Index) -> DataFrame:
-    ts = ix.term_stats.select("notebook_id", "field", "term", "idf")
-    return qtok.join(ts, ["notebook_id", "field", "term"]).select("query_id", "clause_id", "rel", "idf")
-
-
 def _split(runnable: DataFrame):
     qtok = query_tokens(runnable)
     qpath = runnable.filter(F.col("kind") == "raw").select(
@@ -354,15 +348,6 @@ def literal_clauses(spark: SparkSession, should=(), must=(), must_not=(),
     return rows
 
 
-def clauses_for_notebooks(spark: SparkSession, rows: list[tuple], notebooks: DataFrame) -> DataFrame:
-    """Cross the literal clause rows with ``notebooks`` (one query per notebook)."""
-    lit_df = spark.createDataFrame(
-        rows, "clause_id int, occur string, field string, text string, boost double")
-    nb = notebooks.select("notebook_id").distinct()
-    return nb.crossJoin(F.broadcast(lit_df)).withColumn("query_id", F.col("notebook_id")) \
-        .select(*CLAUSE_COLUMNS)
-
-
 def _shift_by(rel: int):
     """Element function subtracting ``rel`` (one parameter, as ``transform`` expects)."""
     return lambda x: x - F.lit(rel)

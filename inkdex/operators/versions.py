@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 LOG_KEY = ["notebook_id", "path", "rev"]
 NOTE_FIELDS = ["title", "body", "mtime", "section"]
 NOTE_COLUMNS = ["notebook_id", "path", *NOTE_FIELDS]
-CHANGE_STATUSES = ("added", "modified", "deleted")
 
 
 def dedupe_log(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -162,15 +161,6 @@ def revision_diff(log: DataFrame, revs: DataFrame, old_col: str = "old_rev",
     return _two_state_diff(rows, old, new, ["notebook_id", "path"])
 
 
-def revisions_touched_since(log: DataFrame, cursors: DataFrame,
-                            rev_col: str = "indexed_rev") -> DataFrame:
-    """Distinct ``(notebook_id, path)`` changed after each notebook's cursor."""
-    c = cursors.select("notebook_id", F.col(rev_col).alias("_since"))
-    return (log.join(c, "notebook_id")
-            .filter(F.col("_since").isNull() | (F.col("rev") > F.col("_since")))
-            .select("notebook_id", "path").distinct())
-
-
 def append_revision(log: DataFrame, commits: DataFrame, edits: DataFrame) -> DataFrame:
     """New log rows recording ``edits`` as each notebook's next revision.
 
