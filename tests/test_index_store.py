@@ -109,3 +109,20 @@ def test_delta_chain_compacts_and_matches_rebuild(spark, data_dir):
     ta = got.term_stats.select("notebook_id", "field", "term", "df", F.round("idf", 9))
     tb = want.term_stats.select("notebook_id", "field", "term", "df", F.round("idf", 9))
     assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
+
+
+def test_sync_with_a_cursor_naming_no_commit(spark, data_dir):
+    d = f"{data_dir}/sf0.001"
+    log = spark.read.parquet(f"{d}/note_versions.parquet")
+    commits = spark.read.parquet(f"{d}/commits.parquet")
+    nb = commits.select("notebook_id").first()["notebook_id"]
+    c1 = commits.filter(F.col("notebook_id") == nb)
+    # A cursor value chosen to match no commit of the notebook.
+    cursors = spark.createDataFrame([(nb, -5)], "notebook_id bigint, indexed_rev bigint")
+    store = IndexStore(spark, fresh_dir(spark, "bad-cursor"))
+    maintenance.initialize_store(store, log, cursors, c1)
+    report, path = maintenance.sync_store(store, log, c1)
+    row = report.collect()[0]
+    assert (row["status"], row["new_rev"], row["added"]) == ("bad_cursor", -5, None)
+    assert load_extra(spark, path, "cursors").collect()[0]["indexed_rev"] == -5
+    assert load_index(spark, path).notes.count() == 0
