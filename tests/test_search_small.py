@@ -120,3 +120,24 @@ def test_snippets(spark):
         "s4": "éé " * 10 + "fox",
         "s5": "",
     }
+
+
+def test_query_validation_statuses(spark):
+    from inkdex.operators.search import analyse_clauses, default_field_kinds, validate_queries
+
+    # Clause rows made up for the test: one query per outcome.
+    rows = [
+        (1, 0, 0, "should", None, "red", 1.0),
+        (2, 0, 0, "should", "tags", "red", 1.0),
+        (3, 0, 0, "should", None, "?!", 1.0),
+        (4, 0, 0, "must_not", None, "red", 1.0),
+        (5, 0, 0, "should", "path", "?!", 1.0),
+        (6, 0, 0, "should", "Title", "red", 1.0),
+    ]
+    clauses = spark.createDataFrame(rows, "query_id bigint, notebook_id bigint, clause_id int, "
+                                          "occur string, field string, text string, boost double")
+    queries = spark.createDataFrame([(i,) for i in range(1, 8)], "query_id bigint")
+    v = validate_queries(analyse_clauses(clauses, default_field_kinds(spark)), queries)
+    got = {r["query_id"]: (r["status"], r["n_clauses"]) for r in v.collect()}
+    assert got == {1: ("ok", 1), 2: ("unknown_field", 1), 3: ("blank", 0), 4: ("only_negative", 1),
+                   5: ("ok", 1), 6: ("unknown_field", 1), 7: ("blank", 0)}
