@@ -96,3 +96,15 @@ def test_snapshot_at_revision(spark):
     assert sorted(r["path"] for r in V.snapshot_at_revision(log).collect()) == ["a", "c"]
     with pytest.raises(ValueError):
         V.snapshot_at_revision(log, 9)
+
+
+def test_diff_law_on_the_revision_log(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir}/sf0.01/note_versions.parquet")
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1)
+    cols = ["notebook_id", "path", "title", "body", "mtime", "section"]
+    old = V.snapshot(log, t1).select(*cols)
+    new = V.snapshot(log, t2).select(*cols)
+    d = V.snapshot_diff(log, t1, t2)
+    applied = (old.join(d.select("notebook_id", "path"), ["notebook_id", "path"], "left_anti")
+               .unionByName(d.filter(d.status != "deleted").select(*cols)))
+    assert applied.exceptAll(new).count() == 0 and new.exceptAll(applied).count() == 0
