@@ -108,3 +108,19 @@ def test_diff_law_on_the_revision_log(spark, data_dir):
     applied = (old.join(d.select("notebook_id", "path"), ["notebook_id", "path"], "left_anti")
                .unionByName(d.filter(d.status != "deleted").select(*cols)))
     assert applied.exceptAll(new).count() == 0 and new.exceptAll(applied).count() == 0
+
+
+def test_apply_changes_equals_rebuild_on_the_revision_log(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir}/sf0.001/note_versions.parquet")
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1)
+    cols = ["notebook_id", "path", "title", "body", "mtime", "section"]
+    start = build_index(V.snapshot(log, t1).select(*cols))
+    changes = V.snapshot_diff(log, t1, t2)
+    twice = apply_changes(apply_changes(start, changes), changes)
+    want = build_index(V.snapshot(log, t2).select(*cols))
+    keys = ["notebook_id", "field", "term", "path", "tf", "positions"]
+    a, b = twice.postings.select(*keys), want.postings.select(*keys)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    sa = twice.term_stats.select("notebook_id", "field", "term", "df")
+    sb = want.term_stats.select("notebook_id", "field", "term", "df")
+    assert sa.exceptAll(sb).count() == 0 and sb.exceptAll(sa).count() == 0
