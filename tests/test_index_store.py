@@ -126,3 +126,23 @@ def test_sync_with_a_cursor_naming_no_commit(spark, data_dir):
     assert (row["status"], row["new_rev"], row["added"]) == ("bad_cursor", -5, None)
     assert load_extra(spark, path, "cursors").collect()[0]["indexed_rev"] == -5
     assert load_index(spark, path).notes.count() == 0
+
+
+def test_pending_changes_are_what_sync_applies(spark, data_dir):
+    d = f"{data_dir}/sf0.001"
+    log = spark.read.parquet(f"{d}/note_versions.parquet")
+    commits = spark.read.parquet(f"{d}/commits.parquet")
+    cursors = spark.read.parquet(f"{d}/notebooks.parquet").select("notebook_id", "indexed_rev")
+    pending, bad = maintenance.pending_changes(log, cursors, commits)
+    counts = {(r["notebook_id"], r["status"]): r["count"]
+              for r in pending.groupBy("notebook_id", "status").count().collect()}
+    store = IndexStore(spark, fresh_dir(spark, "pending"))
+    maintenance.initialize_store(store, log, cursors, commits)
+    report, _ = maintenance.sync_store(store, log, commits)
+    bad_ids = {r["notebook_id"] for r in bad.collect()}
+    for r in report.collect():
+        if r["notebook_id"] in bad_ids:
+            assert r["status"] == "bad_cursor"
+            continue
+        for s in ("added", "modified", "deleted"):
+            assert r[s] == counts.get((r["notebook_id"], s), 0)
