@@ -50,3 +50,14 @@ def test_rejections_are_reported(spark, data_dir):
     assert set(rejected.values()) <= {"unknown_field", "blank", "only_negative"}
     assert res.results.filter(F.col("query_id").isin(list(rejected))).count() == 0
     assert res.results.groupBy("query_id").count().filter(F.col("count") > 10).count() == 0
+
+
+def test_zero_result_searches_are_exactly_the_unanswered(spark, data_dir):
+    log, searches, clauses, kinds = _inputs(spark, f"{data_dir}/sf0.001")
+    answered = {r["query_id"] for r in
+                timetravel.search_as_of_issue(log, searches, clauses, kinds).results.collect()}
+    zero = {r["query_id"]: r["reason"] for r in
+            timetravel.zero_result_searches(log, searches, clauses, kinds).collect()}
+    everyone = {r["query_id"] for r in searches.collect()}
+    assert set(zero) == everyone - answered
+    assert set(zero.values()) <= {"unknown_field", "blank", "only_negative", "empty_notebook", "no_match"}
