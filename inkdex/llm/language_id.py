@@ -172,7 +172,9 @@ def learn(labelled: DataFrame, vocabulary_path: str, sample_texts: int = SAMPLE_
     labelled = labelled.filter("text is not null and lang is not null")
     share = labelled.groupBy("lang").agg((F.lit(sample_texts) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(share, "lang").filter(draw < F.col("share"))
+    # A row per language, as many as the model has columns; joining by language would deal all
+    # texts to a few tasks.
+    sample = labelled.join(F.broadcast(share), "lang").filter(draw < F.col("share"))
     counts = saved(sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
                    .groupBy("lang", "word").count(), "language-words")
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
