@@ -9,8 +9,11 @@ The join finds every link. It compares *parity sketches*:
 * Sets of similar size fall in a common size band, where the similarity allows at most D
   differing shingles. The band cuts sketches into more than D blocks, so two similar sets
   agree in some block (pigeonhole). Only a 64-bit fingerprint of each block is joined.
-* A block without shingles says nothing and is left out. Bands have a few blocks to spare
-  for that; a set with more empty blocks than spare ones also sends its empty blocks.
+* Blocks with hardly any shingle agree by chance, as where documents share a passage. They
+  are weak and left out; bands have blocks to spare for that, and a set with more weak
+  blocks than spare ones sends all of its blocks.
+* Similar sets must agree in a number of blocks that follows from their sizes; pairs that
+  agree in fewer are no candidates.
 * Candidates are verified on the whole texts.
 
 How it scales: equal shingle sets count as one node, and each task sends a node's blocks
@@ -28,6 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from math import exp, factorial
 
 import numpy as np
 import pyarrow as pa
@@ -48,17 +52,24 @@ def most_different(total: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def band(index: int, percent: int) -> tuple[int, int, int, np.ndarray]:
-    """A size band: least and greatest size of a member, spare blocks, and block borders.
+def band(index: int, percent: int) -> tuple[int, int, int, int, np.ndarray]:
+    """A size band: least and greatest size of a member, spare blocks, the most shingles of a
+    weak block, and block borders.
 
     The band serves pairs whose larger set has ``low`` to ``high - 1`` shingles.
     """
     low, high = int(BAND_RATIO ** index), int(BAND_RATIO ** (index + 1))
     apart = most_different(2 * (high - 1), percent)
-    spare = 1 + apart // 16
+    spare = 1 + apart // 4
     blocks = apart + 1 + spare
+    # As many shingles as leaves a typical set, with a Poisson number in each block, well
+    # below its spare blocks.
+    mean, weak, share = (low + high) / 2 / blocks, -1, 0.0
+    while (share := share + exp(-mean) * mean ** (weak + 1) / factorial(weak + 1)) < 0.7 * spare / blocks:
+        weak += 1
+    weak = max(0, weak)
     edges = np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64)
-    return -(-low * percent // 100), high, spare if apart else -1, edges
+    return -(-low * percent // 100), high, spare if apart else -1, weak, edges
 
 
 def blocks(shingle_set: np.ndarray, percent: int) -> list[np.ndarray]:
@@ -66,7 +77,7 @@ def blocks(shingle_set: np.ndarray, percent: int) -> list[np.ndarray]:
     out, parity = [], None
     index = max(0, int(np.log(len(shingle_set)) / np.log(BAND_RATIO)) - 1)
     while True:
-        least, high, spare, edges = band(index, percent)
+        least, high, spare, weak, edges = band(index, percent)
         if len(shingle_set) < least:
             return out
         index += 1
@@ -77,8 +88,8 @@ def blocks(shingle_set: np.ndarray, percent: int) -> list[np.ndarray]:
         at = np.concatenate(([0], np.searchsorted(shingle_set, edges), [len(shingle_set)]))
         name = np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(index << 40)
         prints = mix((parity[at[1:]] ^ parity[at[:-1]]) + mix(name))
-        full = at[1:] > at[:-1]
-        out.append(prints if (~full).sum() > spare else prints[full])
+        strong = np.diff(at) > weak
+        out.append(prints if (~strong).sum() > spare else prints[strong])
 
 
 def shingle_sets(texts, size: int) -> Iterator[np.ndarray]:
@@ -100,25 +111,36 @@ def sketch(shingle_set: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, node, s0, s1, ...) per document; node is null without shingles."""
-    names = ["doc_id", "n_shingles", "node", *SKETCH]
+def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, strong, node, s0, s1, ...) per document; node is null without shingles."""
+    names = ["doc_id", "n_shingles", "strong", "node", *SKETCH]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, node, sketches = [], [], []
+            count, strong, node, sketches = [], [], [], []
             for texts in chunks(batch.column("text")):
                 for own in shingle_sets(texts, size):
                     count.append(len(own))
+                    strong.append(strong_blocks(own, percent))
                     node.append(node_of(own) if len(own) else None)
                     sketches.append(sketch(own))
             if count:
-                columns = [pa.array(count, pa.int64()), pa.array(node, pa.int64()), *map(pa.array, np.stack(sketches, 1))]
+                columns = [*(pa.array(c, pa.int64()) for c in (count, strong, node)), *map(pa.array, np.stack(sketches, 1))]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *columns], names)
 
     return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
 
+def strong_blocks(shingle_set: np.ndarray, percent: int) -> int:
+    """How many blocks the set sends in the band that serves pairs in which it is the larger one."""
+    index = next(i for i in range(200) if int(BAND_RATIO ** (i + 1)) > len(shingle_set))
+    _, _, spare, weak, edges = band(index, percent)
+    if spare < 0:
+        return 0
+    at = np.concatenate(([0], np.searchsorted(shingle_set, edges), [len(shingle_set)]))
+    return int((np.diff(at) > weak).sum())
+
+
 def block_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(block, node): the fingerprints of each node's blocks, once per node and task."""
 
@@ -160,22 +182,28 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) per document; the component is its least doc_id."""
-    documents = saved(signatures(docs, size), "signatures")
+    documents = saved(signatures(docs, size, percent), "signatures")
     by_block = Window.partitionBy("block")
     shared = saved(block_table(docs, size, percent)
                    .select("*", F.min("node").over(by_block).alias("least"), F.max("node").over(by_block).alias("most"),
                            F.count("*").over(by_block).alias("n"))
                    .filter("least < most").select("block", "node", "n"), "shared-blocks")
     nodes = documents.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), *[F.first(c).alias(c) for c in SKETCH])
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "strong", *SKETCH)])
     needed = shared.select("node").distinct().join(nodes, "node")
     texts = saved(needed.select("node", "doc_id").join(docs.select("doc_id", "text"), "doc_id").select("node", "text"), "texts")
 
     # First the member of each block that shares most blocks, against the others.
     centre = shared.groupBy("node").agg(F.sum("n").alias("score"))
     hubs = (shared.join(centre, "node").groupBy("block").agg(F.max(F.struct("score", "node"))["node"].alias("hub")))
+    sketches = saved(needed.drop("doc_id"), "sketches")
+    x, y = sketches.alias("x"), sketches.alias("y")
+    differing = reduce(lambda p, q: p + q, [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH])
+    apart_at_most = (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent) / (100 + percent)
     first = (shared.join(hubs, "block").filter("node <> hub")
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+             .groupBy(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).count().filter("count > 1")
+             .join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+             .filter(differing <= apart_at_most).select("a", "b"))
     links = saved(verified(first, texts, size, percent), "links")
     families = connected_components(links)
 
@@ -183,13 +211,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     family = (shared.join(families, "node", "left")
               .select("block", "node", F.coalesce("component", "node").alias("family")))
     apart = family.groupBy("block").agg(F.min("family").alias("f"), F.max("family").alias("g")).filter("f < g").select("block")
-    members = saved(family.join(apart, "block").join(needed.drop("doc_id"), "node"), "apart")
+    members = saved(family.join(apart, "block").join(sketches, "node"), "apart")
     x, y = members.alias("x"), members.alias("y")
-    differing = reduce(lambda p, q: p + q, [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH])
-    allowed = (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+    larger = F.when(F.col("x.n_shingles") >= F.col("y.n_shingles"), F.col("x.strong")).otherwise(F.col("y.strong"))
     second = (x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.family") < F.col("y.family"))
-                     & (differing * (100 + percent) <= allowed))
-              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+                     & (differing <= apart_at_most))
+              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+              .agg(F.count("*").alias("same"), F.first(larger - F.floor(apart_at_most)).alias("least"))
+              .filter("same >= least").select("a", "b"))
     more = saved(verified(second, texts, size, percent), "links")
     if not more.isEmpty():
         families = connected_components(links.union(more))
