@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 # property or in general category N (numbers).
 TOKEN_REGEX = r"[\p{IsAlphabetic}\p{N}]+"
 # One token together with the separator text in front of it (group 1: the
-# separator, group 2: the token); used to carry offsets for snippets.
-PIECE_REGEX = r"([^\p{IsAlphabetic}\p{N}]*)([\p{IsAlphabetic}\p{N}]+)"
+# separator, group 2: the token); used to carry offsets for snippets. Each match
+# begins where the last one ended and never backtracks, so a long run of
+# punctuation at the end of a note costs one pass.
+PIECE_REGEX = r"\G([^\p{IsAlphabetic}\p{N}]*+)([\p{IsAlphabetic}\p{N}]++)"
 
 # Tokens this long in UTF-8 bytes, or longer, are not indexed.
 MAX_TOKEN_BYTES = 40

@@ -142,18 +142,6 @@ def query_tokens(runnable: DataFrame) -> DataFrame:
                     F.inline("toks")).withColumnRenamed("pos", "rel")
 
 
-BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is a cheap job over a query-side table; above the bound the
-    join is left to Spark's sort-merge join and adaptive skew handling.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _phrase_tf(shifted: Column) -> Column:
     """Number of start positions shared by every token's shifted positions."""
     first = F.element_at(shifted, 1)
@@ -183,9 +171,9 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
     if token_idf is not None:
         # Statistics go onto the (small) query side before the one big join.
         side = qtok.join(token_idf, ["query_id", "clause_id", "rel"]).join(avg, ["query_id", "field"])
-        cand = bounded_broadcast(side).join(postings, ["notebook_id", "field", "term"])
+        cand = side.join(postings, ["notebook_id", "field", "term"])
     else:
-        cand = bounded_broadcast(qtok).join(postings, ["notebook_id", "field", "term"])
+        cand = qtok.join(postings, ["notebook_id", "field", "term"])
         if validity:
             cand = cand.filter((F.col("from_rev") <= F.col("eff_rev"))
                                & (F.col("to_rev").isNull() | (F.col("eff_rev") < F.col("to_rev"))))
@@ -197,7 +185,7 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
                      .join(avg, ["query_id", "field"])
                      .select("query_id", "clause_id", "rel", "avgdl",
                              idf(F.col("n_docs"), F.col("df")).alias("idf")))
-        cand = cand.join(bounded_broadcast(per_token), ["query_id", "clause_id", "rel"])
+        cand = cand.join(per_token, ["query_id", "clause_id", "rel"])
 
     keys = ["query_id", "notebook_id", "clause_id", "occur", "n_must", "mult", "path"]
     weight = F.col("boost") * F.col("mult")

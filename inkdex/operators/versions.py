@@ -55,6 +55,11 @@ def latest_rows(log: DataFrame, keys: list[str] | None = None,
     return latest.select(*keys, *[F.col("s")[c].alias(c) for c in carried])
 
 
+def instant(at: _dt.datetime | str) -> Column:
+    """A UTC wall-clock instant, whatever the driver's or the session's time zone."""
+    return F.lit(str(at)).cast("timestamp_ntz")
+
+
 def snapshot(log: DataFrame, as_of: _dt.datetime | str | None = None,
              extra: list[str] | None = None) -> DataFrame:
     """Live notes of every notebook, latest or as of an instant.
@@ -65,7 +70,7 @@ def snapshot(log: DataFrame, as_of: _dt.datetime | str | None = None,
     """
     rows = log
     if as_of is not None:
-        rows = rows.filter(F.col("committed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        rows = rows.filter(F.col("committed_at") <= instant(as_of))
     latest = latest_rows(rows, extra=extra)
     return latest.filter(~F.col("deleted")).select(
         "notebook_id", "path", "rev", *NOTE_FIELDS, *(extra or []))
@@ -142,8 +147,8 @@ def snapshot_diff(log: DataFrame, t1: _dt.datetime | str | None,
     restored, between the two instants does not appear.
     """
     ts = F.col("committed_at")
-    old = None if t1 is None else ts <= F.lit(t1).cast("timestamp_ntz")
-    new = None if t2 is None else ts <= F.lit(t2).cast("timestamp_ntz")
+    old = None if t1 is None else ts <= instant(t1)
+    new = None if t2 is None else ts <= instant(t2)
     return _two_state_diff(log, old, new, ["notebook_id", "path"])
 
 

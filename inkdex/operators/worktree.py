@@ -190,6 +190,8 @@ def checkout(notes: DataFrame, folder: str, manifest: str) -> DataFrame:
         for pdf in batches:
             out = []
             for nb, path, body in zip(pdf["notebook_id"], pdf["path"], pdf["body"]):
+                if ".." in path.split("/"):
+                    raise ValueError(f"note path leaves its notebook's folder: {path}")
                 inner = f"{inner_base.rstrip('/')}/{nb}/{path}"
                 f2.create_dir(inner.rsplit("/", 1)[0], recursive=True)
                 data = (body or "").encode("utf-8")

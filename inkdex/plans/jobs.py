@@ -238,11 +238,19 @@ def search_fresh(spark, d, notebook_id: int = DEFAULT_NOTEBOOK, should=DEFAULT_S
                          notebook_id=notebook_id, k=k)
 
 
+def _with_report(result: DataFrame, report: DataFrame, name: str) -> DataFrame:
+    """Save ``result`` with its ``report`` of rows left out beside it; returns the result."""
+    out = fresh_dir(result.sparkSession, name)
+    report.write.parquet(f"{out}/report")
+    result.write.parquet(f"{out}/result")
+    return result.sparkSession.read.parquet(f"{out}/result")
+
+
 def search_many(spark, d):
     searches, clauses = _logged_clauses(spark, d)
     res = search.search_many(_latest_index(spark, d), clauses, searches.select("query_id"),
                              _kinds(spark, d))
-    return res.results.select("query_id", "rank", "path", "score")
+    return _with_report(res.results.select("query_id", "rank", "path", "score"), res.rejected, "search-many")
 
 
 def validate_search_clauses(spark, d):
@@ -283,7 +291,8 @@ def search_many_benchmark(spark, d):
 
 def search_as_of_issue(spark, d):
     searches, clauses = _logged_clauses(spark, d)
-    return timetravel.search_as_of_issue(_log(spark, d), searches, clauses, _kinds(spark, d)).results
+    res = timetravel.search_as_of_issue(_log(spark, d), searches, clauses, _kinds(spark, d))
+    return _with_report(res.results, res.rejected, "search-as-of-issue")
 
 
 def zero_result_searches(spark, d):
@@ -332,8 +341,8 @@ def ingest_version_log(spark, d):
 
 
 def revision_index(spark, d):
-    revisions, _ = history.revision_index(table(spark, d, "commits"), _log(spark, d))
-    return revisions
+    revisions, violations = history.revision_index(table(spark, d, "commits"), _log(spark, d))
+    return _with_report(revisions, violations, "revision-index")
 
 
 def note_history(spark, d):
@@ -407,9 +416,9 @@ def apply_changes(spark, d, t1=T1, t2=T2):
 
 
 def pending_changes(spark, d):
-    changes, _ = maintenance.pending_changes(
+    changes, bad_cursors = maintenance.pending_changes(
         _log(spark, d), table(spark, d, "notebooks"), table(spark, d, "commits"))
-    return changes.select("notebook_id", "path", "status")
+    return _with_report(changes.select("notebook_id", "path", "status"), bad_cursors, "pending-changes")
 
 
 def cursor_lag(spark, d):

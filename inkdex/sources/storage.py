@@ -16,7 +16,6 @@ on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +64,7 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables: the session's checkpoint folder.
 
     Clusters name it in ``spark.checkpoint.dir``. Only when the session has
-    none (a local session, as in tests) is a fresh local folder set.
+    none is a folder below the warehouse set, which executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -75,7 +74,7 @@ def scratch_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="inkdex-checkpoints-"))
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return sc.getCheckpointDir()
 
 
