@@ -128,9 +128,13 @@ def postings_from_tokens(tokens: DataFrame, extra: list[str] | None = None) -> D
 
 def field_stats(doc_lens: DataFrame) -> DataFrame:
     """Note count, token count and mean length per collection and field."""
-    return (doc_lens.groupBy("notebook_id", "field")
-            .agg(F.count(F.lit(1)).alias("n_docs"), F.sum("dl").cast("bigint").alias("n_tokens"))
-            .withColumn("avgdl", F.try_divide(F.col("n_tokens").cast("double"), F.col("n_docs"))))
+    return with_mean_length(doc_lens.groupBy("notebook_id", "field").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.sum("dl").cast("bigint").alias("n_tokens")))
+
+
+def with_mean_length(counts: DataFrame) -> DataFrame:
+    """Add ``avgdl`` to note and token counts."""
+    return counts.withColumn("avgdl", F.try_divide(F.col("n_tokens").cast("double"), F.col("n_docs")))
 
 
 def term_stats(postings: DataFrame, fstats: DataFrame) -> DataFrame:
@@ -138,7 +142,11 @@ def term_stats(postings: DataFrame, fstats: DataFrame) -> DataFrame:
 
     ``N`` counts all live notes of the collection, empty fields included.
     """
-    df = postings.groupBy("notebook_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
+    return with_idf(postings.groupBy("notebook_id", "field", "term").agg(F.count(F.lit(1)).alias("df")), fstats)
+
+
+def with_idf(df: DataFrame, fstats: DataFrame) -> DataFrame:
+    """Add ``idf`` to document frequencies."""
     n = fstats.select("notebook_id", "field", "n_docs")
     return (df.join(n, ["notebook_id", "field"])
             .select("notebook_id", "field", "term", "df",

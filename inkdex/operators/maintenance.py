@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from inkdex.operators.indexing import (
     NOTE_COLUMNS,
     Index,
-    build_index,
     build_postings,
     doc_lengths,
     field_stats,
@@ -25,7 +24,8 @@ from inkdex.operators.indexing import (
 )
 from inkdex.operators.ordered import neighbours, running
 from inkdex.operators.versions import NOTE_FIELDS, dedupe_log, revision_diff, snapshot_at_revisions
-from inkdex.sources.storage import IndexStore, chain_depth, load_extra, load_index, materialize
+from inkdex.sources.storage import IndexStore, load_extra, load_index, materialize, save_table
+
 
 def change_rows(changes: DataFrame):
     """The rows a change set adds: ``(removed_keys, notes, postings, doc_lengths)``.
@@ -82,7 +82,7 @@ def pending_changes(log: DataFrame, cursors: DataFrame, commits: DataFrame):
     """
     checked = check_cursors(cursors, commits)
     ok = checked.filter(F.col("cursor_valid") & F.col("target_rev").isNotNull())
-    changes = revision_diff(dedupe_log(log), ok, "indexed_rev", "target_rev")
+    changes = revision_diff(log, ok, "indexed_rev", "target_rev")
     bad = checked.filter(~F.col("cursor_valid")).select("notebook_id", "indexed_rev")
     return changes, bad
 
@@ -90,11 +90,14 @@ def pending_changes(log: DataFrame, cursors: DataFrame, commits: DataFrame):
 def plan_sync(cursors: DataFrame, log: DataFrame, commits: DataFrame):
     """The net changes to apply, the new cursors and the per-notebook report.
 
-    Returns ``(changes, cursors, report)``; nothing is written.
+    Returns ``(changes, cursors, report)``. The changes are saved once in the
+    scratch folder, and everything later reads them from there. A notebook
+    whose cursor is at its target has none, so its log rows are not compared.
     """
-    checked = check_cursors(cursors, commits)
-    ok = checked.filter(F.col("cursor_valid") & F.col("target_rev").isNotNull())
-    changes = revision_diff(dedupe_log(log), ok, "indexed_rev", "target_rev")
+    checked = materialize(check_cursors(cursors, commits))
+    behind = checked.filter(F.col("cursor_valid") & F.col("target_rev").isNotNull()
+                            & ~F.col("indexed_rev").eqNullSafe(F.col("target_rev")))
+    changes = save_table(revision_diff(log, behind, "indexed_rev", "target_rev"), "changes")
     counts = changes.groupBy("notebook_id").agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("added", "modified", "deleted")])
     valid = F.col("cursor_valid")
@@ -105,7 +108,8 @@ def plan_sync(cursors: DataFrame, log: DataFrame, commits: DataFrame):
         *[F.when(valid, F.coalesce(F.col(s), F.lit(0))).cast("bigint").alias(s)
           for s in ("added", "modified", "deleted")],
         F.when(valid, F.lit("ok")).otherwise(F.lit("bad_cursor")).alias("status"))
-    new_cursors = report.select("notebook_id", F.col("new_rev").alias("indexed_rev"))
+    new_cursors = checked.select("notebook_id", F.when(
+        valid, F.coalesce("target_rev", "indexed_rev")).otherwise(F.col("indexed_rev")).alias("indexed_rev"))
     return changes, new_cursors, report
 
 
@@ -116,53 +120,52 @@ def initialize_store(store: IndexStore, log: DataFrame, cursors: DataFrame,
     Notebooks whose cursor names no commit start empty and keep the cursor.
     """
     checked = check_cursors(cursors, commits).filter(F.col("cursor_valid"))
-    notes = snapshot_at_revisions(dedupe_log(log), checked.filter(F.col("indexed_rev").isNotNull()),
+    notes = snapshot_at_revisions(log, checked.filter(F.col("indexed_rev").isNotNull()),
                                   "indexed_rev").select(*NOTE_COLUMNS)
-    _, path = store.publish(build_index(notes),
-                            extra={"cursors": cursors.select("notebook_id", "indexed_rev")})
-    return path
-
-
-MAX_CHAIN = 8
+    return store.publish_notes(notes, extra={"cursors": cursors.select("notebook_id", "indexed_rev")})
 
 
-def publish_changes(store: IndexStore, parent: str, ix: Index, changes: DataFrame,
-                    extra: dict[str, DataFrame], max_chain: int | None = None) -> str:
-    """Publish ``changes`` over the version at ``parent``.
-
-    Normally a delta version (its write scales with the change); once the
-    chain of deltas reaches ``max_chain`` a full compacted version instead.
-    """
-    spark = ix.notes.sparkSession
-    # Every table of the new version reads the change set: compute it once.
-    changes = materialize(changes)
-    limit = MAX_CHAIN if max_chain is None else max_chain
-    if chain_depth(spark, parent) + 1 >= limit:
-        _, path = store.publish(apply_changes(ix, changes), extra=extra)
-        return path
+def publish_changes(store: IndexStore, parent: str, changes: DataFrame,
+                    extra: dict[str, DataFrame]) -> str:
+    """Publish saved ``changes`` as a delta version over the one at ``parent``."""
     keys, notes, postings, lens = change_rows(changes)
     _, path = store.publish_delta(parent, keys, notes, postings, lens, extra=extra)
     return path
 
 
-def sync_store(store: IndexStore, log: DataFrame, commits: DataFrame,
-               max_chain: int | None = None) -> tuple[DataFrame, str]:
-    """Sync the latest committed version of ``store`` and publish the result.
+def compact_store(store: IndexStore) -> str:
+    """Publish the latest version once more as a full index, with its cursors.
 
-    Returns the report (``notebook_id, new_rev, added, modified, deleted,
-    status``) as written with the new version, and that version's folder.
+    Searches read every delta since the last full version; run this from time
+    to time, as its cost grows with the whole index.
     """
-    spark = log.sparkSession
+    _, path = _latest(store)
+    _, new_path = store.publish(load_index(store.spark, path),
+                                extra={"cursors": load_extra(store.spark, path, "cursors")})
+    return new_path
+
+
+def _latest(store: IndexStore) -> tuple[int, str]:
     latest = store.latest()
     if latest is None:
         raise FileNotFoundError(f"no committed index version under {store.root}")
-    _, path = latest
-    ix = load_index(spark, path)
-    cursors = load_extra(spark, path, "cursors")
+    return latest
+
+
+def sync_store(store: IndexStore, log: DataFrame, commits: DataFrame) -> tuple[DataFrame, str]:
+    """Sync the latest committed version of ``store`` and publish the result.
+
+    Returns the report (``notebook_id, new_rev, added, modified, deleted,
+    status``) and the folder of the current version. A sync that moves no
+    cursor publishes nothing.
+    """
+    _, path = _latest(store)
+    cursors = load_extra(store.spark, path, "cursors")
     changes, new_cursors, report = plan_sync(cursors, log, commits)
-    new_path = publish_changes(store, path, ix, changes,
-                               {"cursors": new_cursors, "report": report}, max_chain)
-    return load_extra(spark, new_path, "report"), new_path
+    report = materialize(report)
+    if new_cursors.exceptAll(cursors.select(*new_cursors.columns)).isEmpty():
+        return report, path
+    return report, publish_changes(store, path, changes, {"cursors": new_cursors, "report": report})
 
 
 def sync_revision_steps(store: IndexStore, log: DataFrame, commits: DataFrame,
@@ -176,10 +179,7 @@ def sync_revision_steps(store: IndexStore, log: DataFrame, commits: DataFrame,
     revisions_applied`` for the notebooks with a valid starting cursor.
     """
     spark = log.sparkSession
-    first = store.latest()
-    if first is None:
-        raise FileNotFoundError(f"no committed index version under {store.root}")
-    start = load_extra(spark, first[1], "cursors")
+    start = load_extra(spark, _latest(store)[1], "cursors")
     start_checked = check_cursors(start, commits).filter(F.col("cursor_valid"))
     log = dedupe_log(log)
     revs = commits.select("notebook_id", "rev").distinct()
@@ -194,12 +194,11 @@ def sync_revision_steps(store: IndexStore, log: DataFrame, commits: DataFrame,
         step = checked.join(nxt, "notebook_id").select("notebook_id", "indexed_rev", "next_rev")
         if step.isEmpty():
             break
-        ix = load_index(spark, path)
-        changes = revision_diff(log, step, "indexed_rev", "next_rev")
+        changes = save_table(revision_diff(log, step, "indexed_rev", "next_rev"), "changes")
         moved = step.select("notebook_id", F.col("next_rev").alias("_n"))
         new_cursors = (cursors.join(moved, "notebook_id", "left")
                        .select("notebook_id", F.coalesce("_n", "indexed_rev").alias("indexed_rev")))
-        publish_changes(store, path, ix, changes, {"cursors": new_cursors})
+        publish_changes(store, path, changes, {"cursors": new_cursors})
         steps += 1
     _, path = store.latest()
     final = load_extra(spark, path, "cursors")
@@ -252,10 +251,7 @@ def sync_each_revision(store: IndexStore, log: DataFrame, commits: DataFrame) ->
     ``notebook_id, final_rev, revisions_applied``.
     """
     spark = log.sparkSession
-    latest = store.latest()
-    if latest is None:
-        raise FileNotFoundError(f"no committed index version under {store.root}")
-    ix = load_index(spark, latest[1])
+    latest = _latest(store)
     cursors = load_extra(spark, latest[1], "cursors")
     checked = check_cursors(cursors, commits)
     valid = checked.filter(F.col("cursor_valid"))
@@ -267,11 +263,11 @@ def sync_each_revision(store: IndexStore, log: DataFrame, commits: DataFrame) ->
                        {"step": ("count", "_one")}).select(
         "notebook_id", F.col("step").cast("bigint"), F.col("rev").alias("indexed_rev"))
     ok = valid.filter(F.col("target_rev").isNotNull())
-    net = revision_diff(dedupe_log(log), ok, "indexed_rev", "target_rev")
+    net = save_table(revision_diff(log, ok, "indexed_rev", "target_rev"), "changes")
     final = checked.select("notebook_id", F.when(
         F.col("cursor_valid"), F.coalesce("target_rev", "indexed_rev")).otherwise(
         F.col("indexed_rev")).alias("indexed_rev"))
-    path = publish_changes(store, latest[1], ix, net, {
+    path = publish_changes(store, latest[1], net, {
         "cursors": final, "cursor_progress": progress,
         "revision_changes": revision_changes(log, pending)})
     applied = load_extra(spark, path, "cursor_progress").groupBy("notebook_id").agg(

@@ -22,8 +22,10 @@ from inkdex.sources.documents import documents_as_notes
 from inkdex.sources.storage import (
     IndexStore,
     fresh_dir,
+    index_notes,
     load_index,
     save_index,
+    save_table,
 )
 from inkdex.sources.tables import table, table_path
 from inkdex.streaming import jobs as streams
@@ -59,7 +61,7 @@ def _latest_index(spark, d) -> indexing.Index:
     Saving lets every later access read Parquet (term filters reach the
     scans) instead of re-analysing the notes for each table that uses them.
     """
-    return save_index(indexing.build_index(_latest_notes(spark, d)), fresh_dir(spark, "latest-index"))
+    return index_notes(_latest_notes(spark, d), fresh_dir(spark, "latest-index"))
 
 
 def _kinds(spark, d) -> DataFrame:
@@ -93,7 +95,7 @@ def build_index(spark: SparkSession, d: str) -> DataFrame:
 
 def save_and_reopen_index(spark: SparkSession, d: str) -> DataFrame:
     target = fresh_dir(spark, "index")
-    save_index(indexing.build_index(_latest_notes(spark, d)), target)
+    index_notes(_latest_notes(spark, d), target)
     reopened = load_index(spark, target)
     try:
         save_index(reopened, target)
@@ -272,8 +274,7 @@ def approx_hit_counts(spark, d):
 
 
 def _documents_index(spark, d) -> indexing.Index:
-    return save_index(indexing.build_index(documents_as_notes(table(spark, d, "documents"))),
-                      fresh_dir(spark, "documents-index"))
+    return index_notes(documents_as_notes(table(spark, d, "documents")), fresh_dir(spark, "documents-index"))
 
 
 def search_documents_flagship(spark, d):
@@ -408,9 +409,8 @@ def checkout_latest(spark, d):
 
 def apply_changes(spark, d, t1=T1, t2=T2):
     log = _log(spark, d)
-    start = save_index(indexing.build_index(versions.snapshot(log, t1).select(*indexing.NOTE_COLUMNS)),
-                       fresh_dir(spark, "index-t1"))
-    changes = versions.snapshot_diff(log, t1, t2)
+    start = index_notes(versions.snapshot(log, t1), fresh_dir(spark, "index-t1"))
+    changes = save_table(versions.snapshot_diff(log, t1, t2), "changes")
     updated = save_index(maintenance.apply_changes(start, changes), fresh_dir(spark, "index-t2"))
     return updated.public_postings()
 

@@ -5,10 +5,11 @@ multi-table commit, so a folder becomes visible only when a ``_COMMITTED``
 marker is written after every table; readers refuse folders without it.
 Saving never overwrites: an existing target is an error.
 
-Tables are laid out for lookups: postings are range-partitioned and sorted
-by ``(notebook_id, field, term, path)``, so a term filter skips most row
-groups through Parquet min/max statistics, and a single frequent term is
-still split across files by ``path``.
+Tables are laid out for lookups: every file of postings is sorted by
+``(notebook_id, field, term, path)``, so a term filter reads only the matching
+pages of each file through Parquet's statistics. Files follow the notes'
+partitioning, which spreads a frequent term over all of them and saves the
+postings without another shuffle.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works
 on HDFS, object stores and local disks.
@@ -19,13 +20,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from inkdex.operators.indexing import Index, field_stats, term_stats
+from inkdex.operators.indexing import NOTE_COLUMNS, Index, build_index, field_stats, term_stats, with_idf, with_mean_length
 
 MARKER = "_COMMITTED"
 INDEX_TABLES = ("notes", "postings", "doc_lengths", "term_stats", "field_stats")
-# Tables a delta version writes: the changed notes' rows and the keys it replaces.
-DELTA_TABLES = ("notes", "postings", "doc_lengths", "removed")
+# Tables a delta version writes: the changed notes' rows, the keys it replaces and
+# the statistics of the whole index after the change.
+DELTA_TABLES = ("notes", "postings", "doc_lengths", "removed", "term_stats", "field_stats")
 LINEAGE = "_PARENT"
 
 
@@ -93,20 +96,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _layout(name: str, df: DataFrame) -> DataFrame:
-    if name == "postings":
-        keys = ["notebook_id", "field", "term", "path"]
-        return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    if name == "doc_lengths":
-        keys = ["notebook_id", "path", "field"]
-        return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    if name == "notes":
-        keys = ["notebook_id", "path"]
-        return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    if name == "term_stats":
-        keys = ["notebook_id", "field", "term"]
-        return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return df
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    For tables of any size that several later steps read, so their input's
+    work runs once.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _SORT_KEYS = {
@@ -114,6 +112,7 @@ _SORT_KEYS = {
     "doc_lengths": ["notebook_id", "path", "field"],
     "notes": ["notebook_id", "path"],
     "removed": ["notebook_id", "path"],
+    "term_stats": ["notebook_id", "field", "term"],
 }
 
 
@@ -122,6 +121,26 @@ def _sorted(name: str, df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions(*keys) if keys else df
 
 
+def _new_folder(spark: SparkSession, path: str) -> str:
+    if path_exists(spark, path):
+        raise FileExistsError(f"index target already exists: {path}")
+    return path.rstrip("/")
+
+
+def _write(base: str, tables: dict[str, DataFrame]) -> None:
+    for name, df in tables.items():
+        _sorted(name, df).write.mode("errorifexists").parquet(f"{base}/{name}")
+
+
+def _finish(spark: SparkSession, base: str, extra: dict[str, DataFrame] | None) -> Index:
+    """Derive the statistics of a full index from its written tables and commit it."""
+    _write(base, {"field_stats": field_stats(spark.read.parquet(f"{base}/doc_lengths"))})
+    _write(base, {"term_stats": term_stats(spark.read.parquet(f"{base}/postings"),
+                                           spark.read.parquet(f"{base}/field_stats")), **(extra or {})})
+    write_marker(spark, base)
+    return load_index(spark, base)
+
+
 def save_index(ix: Index, path: str, extra: dict[str, DataFrame] | None = None) -> Index:
     """Write ``ix`` to the new folder ``path`` and return the saved index.
 
@@ -130,22 +149,24 @@ def save_index(ix: Index, path: str, extra: dict[str, DataFrame] | None = None)
     written in the same commit. Raises ``FileExistsError`` if ``path`` exists.
     """
     spark = ix.notes.sparkSession
-    if path_exists(spark, path):
-        raise FileExistsError(f"index target already exists: {path}")
-    base = path.rstrip("/")
-    for name in ("notes", "postings", "doc_lengths"):
-        _layout(name, getattr(ix, name)).write.mode("errorifexists").parquet(f"{base}/{name}")
-    postings = spark.read.parquet(f"{base}/postings")
-    lens = spark.read.parquet(f"{base}/doc_lengths")
-    fstats = field_stats(lens)
-    _layout("field_stats", fstats).write.mode("errorifexists").parquet(f"{base}/field_stats")
-    fstats = spark.read.parquet(f"{base}/field_stats")
-    _layout("term_stats", term_stats(postings, fstats)).write.mode("errorifexists") \
-        .parquet(f"{base}/term_stats")
-    for name, df in (extra or {}).items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    write_marker(spark, base)
-    return load_index(spark, base)
+    base = _new_folder(spark, path)
+    _write(base, {name: getattr(ix, name) for name in ("notes", "postings", "doc_lengths")})
+    return _finish(spark, base, extra)
+
+
+def index_notes(notes: DataFrame, path: str, extra: dict[str, DataFrame] | None = None) -> Index:
+    """Index ``notes`` into the new folder ``path`` and return the saved index.
+
+    The notes are written first and every other table is built from the
+    written ones, so whatever produced them (such as a snapshot of the
+    revision log) runs once.
+    """
+    spark = notes.sparkSession
+    base = _new_folder(spark, path)
+    _write(base, {"notes": notes.select(*NOTE_COLUMNS)})
+    ix = build_index(spark.read.parquet(f"{base}/notes"))
+    _write(base, {"postings": ix.postings, "doc_lengths": ix.doc_lengths})
+    return _finish(spark, base, extra)
 
 
 def save_delta(spark: SparkSession, path: str, parent: str, removed: DataFrame,
@@ -156,30 +177,39 @@ def save_delta(spark: SparkSession, path: str, parent: str, removed: DataFrame,
     ``removed`` lists the ``(notebook_id, path)`` keys whose earlier rows stop
     counting (every changed note: deleted, modified or added); ``notes``,
     ``postings`` and ``lens`` are the rows of the added and modified notes.
-    Writing costs the size of the change, not of the corpus.
+    Statistics are the parent's, less those of replaced rows, plus those of new ones.
     """
-    if path_exists(spark, path):
-        raise FileExistsError(f"index target already exists: {path}")
-    base = path.rstrip("/")
-    depth = _chain_depth(spark, parent) + 1
-    tables = {"removed": removed.select("notebook_id", "path").distinct(), "notes": notes,
-              "postings": postings, "doc_lengths": lens}
-    for name, df in tables.items():
-        # A delta is small next to its base: sort within files, skip the range shuffle.
-        _sorted(name, df).write.mode("errorifexists").parquet(f"{base}/{name}")
-    _write_text(spark, f"{base}/{LINEAGE}", f"{parent.rstrip('/')}\n{depth}\n")
-    for name, df in (extra or {}).items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    base = _new_folder(spark, path)
+    before = load_index(spark, parent)
+    _write(base, {"removed": removed.select("notebook_id", "path").distinct(), "notes": notes,
+                  "postings": postings, "doc_lengths": lens})
+    new = {n: spark.read.parquet(f"{base}/{n}") for n in ("removed", "postings", "doc_lengths")}
+
+    def changed(name: str, keys: list[str], old: DataFrame, sums: dict) -> DataFrame:
+        gone = getattr(before, name).join(new["removed"], ["notebook_id", "path"], "left_semi")
+        parts = [old.select(*keys, *sums)]
+        for rows, sign in ((gone, -1), (new[name], 1)):
+            counts = rows.groupBy(*keys).agg(*[agg.alias(c) for c, agg in sums.items()])
+            parts.append(counts.select(*keys, *[(F.col(c) * sign).alias(c) for c in sums]))
+        total = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(*keys)
+        return total.agg(*[F.sum(c).cast("bigint").alias(c) for c in sums]).filter(F.col(next(iter(sums))) > 0)
+
+    lengths = changed("doc_lengths", ["notebook_id", "field"], before.field_stats,
+                      {"n_docs": F.count(F.lit(1)), "n_tokens": F.sum("dl")})
+    _write(base, {"field_stats": with_mean_length(lengths)})
+    terms = changed("postings", ["notebook_id", "field", "term"], before.term_stats, {"df": F.count(F.lit(1))})
+    _write(base, {"term_stats": with_idf(terms, spark.read.parquet(f"{base}/field_stats")), **(extra or {})})
+    _write_text(spark, f"{base}/{LINEAGE}", f"{parent.rstrip('/')}\n")
     write_marker(spark, base)
     return load_index(spark, base)
 
 
-def _lineage(spark: SparkSession, path: str):
+def parent_version(spark: SparkSession, path: str) -> str | None:
+    """The version that the delta at ``path`` changes; ``None`` for a full index."""
     base = path.rstrip("/")
     if not path_exists(spark, f"{base}/{LINEAGE}"):
         return None
-    parent, depth = _read_text(spark, f"{base}/{LINEAGE}").splitlines()[:2]
-    return parent, int(depth)
+    return _read_text(spark, f"{base}/{LINEAGE}").splitlines()[0]
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -202,41 +232,27 @@ def _read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(lines)
 
 
-def _chain_depth(spark: SparkSession, path: str) -> int:
-    lin = _lineage(spark, path)
-    return 0 if lin is None else lin[1]
-
-
-def chain_depth(spark: SparkSession, path: str) -> int:
-    """Number of delta versions between ``path`` and its full base version."""
-    return _chain_depth(spark, path)
-
-
 def load_index(spark: SparkSession, path: str) -> Index:
     """Open a committed index folder, full or a delta over earlier versions.
 
     For a chain of deltas, each table is the union of the base and every
     delta, each row tagged with its segment number; a row counts unless a
     later segment lists its key as removed, which is one join per table
-    whatever the chain length. Statistics of a delta chain are derived from
-    the visible rows; filters on ``term`` still reach the postings scans.
+    whatever the chain length. Each version stores its own statistics, and
+    filters on ``term`` still reach the postings scans.
     """
     base = path.rstrip("/")
     if not path_exists(spark, f"{base}/{MARKER}"):
         raise FileNotFoundError(f"no committed index at {path}")
     chain = [base]
-    lin = _lineage(spark, base)
-    while lin is not None:
-        chain.append(lin[0])
-        if not path_exists(spark, f"{lin[0]}/{MARKER}"):
-            raise FileNotFoundError(f"missing committed parent version {lin[0]}")
-        lin = _lineage(spark, lin[0])
+    while (parent := parent_version(spark, chain[-1])) is not None:
+        if not path_exists(spark, f"{parent}/{MARKER}"):
+            raise FileNotFoundError(f"missing committed parent version {parent}")
+        chain.append(parent)
     if len(chain) == 1:
         t = {n: spark.read.parquet(f"{base}/{n}") for n in INDEX_TABLES}
         return Index(t["notes"], t["postings"], t["doc_lengths"], t["term_stats"], t["field_stats"])
     chain.reverse()  # base first
-    from pyspark.sql import functions as F
-
     touched = None
     for seq, folder in enumerate(chain[1:], start=1):
         r = spark.read.parquet(f"{folder}/removed").withColumn("_seq", F.lit(seq))
@@ -252,9 +268,8 @@ def load_index(spark: SparkSession, path: str) -> Index:
         return (j.filter(F.col("_touched").isNull() | (F.col("_seq") >= F.col("_touched")))
                 .drop("_seq", "_touched"))
 
-    notes, postings, lens = visible("notes"), visible("postings"), visible("doc_lengths")
-    fstats = field_stats(lens)
-    return Index(notes, postings, lens, term_stats(postings, fstats), fstats)
+    return Index(visible("notes"), visible("postings"), visible("doc_lengths"),
+                 spark.read.parquet(f"{base}/term_stats"), spark.read.parquet(f"{base}/field_stats"))
 
 
 def load_extra(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -265,7 +280,7 @@ def load_extra(spark: SparkSession, path: str, name: str) -> DataFrame:
 class IndexStore:
     """A sequence of committed index versions under one root folder.
 
-    Each version is a full index in ``<root>/v<NNNNNNNNNN>`` and is visible
+    Each version is a full or delta index in ``<root>/v<NNNNNNNNNN>`` and is visible
     once committed; a failed write leaves an uncommitted folder that readers
     skip and later versions step over.
     """
@@ -301,6 +316,11 @@ class IndexStore:
         target = self.next_path()
         return save_index(ix, target, extra), target
 
+    def publish_notes(self, notes: DataFrame, extra: dict[str, DataFrame] | None = None) -> str:
+        target = self.next_path()
+        index_notes(notes, target, extra)
+        return target
+
     def publish_delta(self, parent: str, removed: DataFrame, notes: DataFrame,
                       postings: DataFrame, lens: DataFrame,
                       extra: dict[str, DataFrame] | None = None) -> tuple[Index, str]:

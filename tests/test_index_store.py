@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inkdex.operators import maintenance, versions
 from inkdex.operators.indexing import NOTE_COLUMNS, build_index
 from inkdex.operators.search import search
-from inkdex.sources.storage import IndexStore, fresh_dir, load_extra, load_index, save_index
+from inkdex.sources.storage import IndexStore, fresh_dir, load_extra, load_index, parent_version, save_index
 
 SCHEMA = "notebook_id bigint, path string, title string, body string, mtime string, section string"
 
@@ -56,7 +56,8 @@ def test_sync_equals_rebuild_and_replays(spark, data_dir):
     ts_a = synced.term_stats.filter(~keep).select("notebook_id", "field", "term", "df")
     ts_b = rebuilt.term_stats.filter(~keep).select("notebook_id", "field", "term", "df")
     assert ts_a.exceptAll(ts_b).count() == 0
-    second, _ = maintenance.sync_store(store, log, commits)
+    second, unchanged = maintenance.sync_store(store, log, commits)
+    assert unchanged == path and store.latest()[1] == path
     ok = second.filter(F.col("status") == "ok")
     assert ok.filter((F.col("added") + F.col("modified") + F.col("deleted")) != 0).count() == 0
     assert load_extra(spark, store.latest()[1], "cursors").count() == cursors.count()
@@ -83,7 +84,7 @@ def test_step_by_step_sync_matches_one_shot(spark, data_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_delta_chain_compacts_and_matches_rebuild(spark, data_dir):
+def test_delta_chain_matches_rebuild(spark, data_dir):
     d = f"{data_dir}/sf0.001"
     log = spark.read.parquet(f"{d}/note_versions.parquet")
     commits = spark.read.parquet(f"{d}/commits.parquet")
@@ -93,14 +94,8 @@ def test_delta_chain_compacts_and_matches_rebuild(spark, data_dir):
     cursors = spark.createDataFrame([(nb, None)], "notebook_id bigint, indexed_rev bigint")
     store = IndexStore(spark, fresh_dir(spark, "chain"))
     maintenance.initialize_store(store, log, cursors, c1)
-    original = maintenance.MAX_CHAIN
-    maintenance.MAX_CHAIN = 3
-    try:
-        maintenance.sync_revision_steps(store, log, c1)
-    finally:
-        maintenance.MAX_CHAIN = original
-    from inkdex.sources.storage import chain_depth
-    assert chain_depth(spark, store.latest()[1]) < 3
+    maintenance.sync_revision_steps(store, log, c1)
+    assert parent_version(spark, store.latest()[1]) is not None
     cols = ["notebook_id", "field", "term", "path", "tf", "positions"]
     got = load_index(spark, store.latest()[1])
     want = _rebuild(log.filter(F.col("notebook_id") == nb))
@@ -109,6 +104,12 @@ def test_delta_chain_compacts_and_matches_rebuild(spark, data_dir):
     ta = got.term_stats.select("notebook_id", "field", "term", "df", F.round("idf", 9))
     tb = want.term_stats.select("notebook_id", "field", "term", "df", F.round("idf", 9))
     assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
+    assert sorted(got.field_stats.collect()) == sorted(want.field_stats.collect())
+    full = maintenance.compact_store(store)
+    assert parent_version(spark, full) is None
+    c = load_index(spark, full).postings.select(*cols)
+    assert c.exceptAll(b).count() == 0 and b.exceptAll(c).count() == 0
+    assert load_extra(spark, full, "cursors").first()["indexed_rev"] == c1.agg(F.max("rev")).first()[0]
 
 
 def test_sync_with_a_cursor_naming_no_commit(spark, data_dir):
