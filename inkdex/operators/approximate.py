@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_terms(postings: DataFrame, field: str = "body", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct terms of ``field`` per notebook."""
-    return (postings.filter(F.col("field") == field).groupBy("notebook_id")
+def approx_distinct_terms(tokens: DataFrame, field: str = "body", rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct terms of ``field`` per notebook, from tokens or postings."""
+    return (tokens.filter(F.col("field") == field).groupBy("notebook_id")
             .agg(F.approx_count_distinct("term", rsd).cast("bigint").alias("est_terms")))
 
 
@@ -35,10 +35,9 @@ def approx_note_length_quantiles(doc_lens: DataFrame, field: str = "body",
                 F.col("dl_est").cast("bigint").alias("dl_est"))
 
 
-def top_terms_overall(postings: DataFrame, n: int = 100, field: str = "body") -> DataFrame:
+def top_terms_overall(tokens: DataFrame, n: int = 100, field: str = "body") -> DataFrame:
     """The ``n`` most frequent terms over all notebooks with their counts."""
-    cf = postings.filter(F.col("field") == field).groupBy("term").agg(
-        F.sum("tf").cast("bigint").alias("est_cf"))
+    cf = tokens.filter(F.col("field") == field).groupBy("term").agg(F.count(F.lit(1)).alias("est_cf"))
     return cf.orderBy(F.desc("est_cf"), F.asc("term")).limit(n)
 
 

@@ -11,7 +11,7 @@ cursor never runs ahead of the index and a replay is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkdex.operators.indexing import (
@@ -24,6 +24,8 @@ from inkdex.operators.indexing import (
 )
 from inkdex.operators.ordered import neighbours, running
 from inkdex.operators.versions import NOTE_FIELDS, dedupe_log, revision_diff, snapshot_at_revisions
+from inkdex.operators.worktree import commit_working_tree
+from inkdex.sources.revisions import RevisionLog
 from inkdex.sources.storage import IndexStore, load_extra, load_index, materialize, save_table
 
 
@@ -60,13 +62,14 @@ def latest_revisions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("notebook_id").agg(F.max("rev").alias("target_rev"))
 
 
-def check_cursors(cursors: DataFrame, commits: DataFrame) -> DataFrame:
+def check_cursors(cursors: DataFrame, commits: DataFrame,
+                  valid_in: DataFrame | None = None) -> DataFrame:
     """Cursors with ``target_rev`` and ``cursor_valid``.
 
     A cursor is valid when NULL (nothing indexed yet) or naming a commit of
-    its own notebook.
+    its own notebook, looked up in ``valid_in`` (default: ``commits``).
     """
-    known = commits.select("notebook_id", F.col("rev").alias("indexed_rev"),
+    known = (commits if valid_in is None else valid_in).select("notebook_id", F.col("rev").alias("indexed_rev"),
                            F.lit(True).alias("_known")).distinct()
     c = (cursors.select("notebook_id", "indexed_rev")
          .join(known, ["notebook_id", "indexed_rev"], "left")
@@ -87,14 +90,15 @@ def pending_changes(log: DataFrame, cursors: DataFrame, commits: DataFrame):
     return changes, bad
 
 
-def plan_sync(cursors: DataFrame, log: DataFrame, commits: DataFrame):
+def plan_sync(cursors: DataFrame, log: DataFrame, commits: DataFrame,
+              valid_in: DataFrame | None = None):
     """The net changes to apply, the new cursors and the per-notebook report.
 
     Returns ``(changes, cursors, report)``. The changes are saved once in the
     scratch folder, and everything later reads them from there. A notebook
     whose cursor is at its target has none, so its log rows are not compared.
     """
-    checked = materialize(check_cursors(cursors, commits))
+    checked = materialize(check_cursors(cursors, commits, valid_in))
     behind = checked.filter(F.col("cursor_valid") & F.col("target_rev").isNotNull()
                             & ~F.col("indexed_rev").eqNullSafe(F.col("target_rev")))
     changes = save_table(revision_diff(log, behind, "indexed_rev", "target_rev"), "changes")
@@ -152,22 +156,54 @@ def _latest(store: IndexStore) -> tuple[int, str]:
     return latest
 
 
-def sync_store(store: IndexStore, log: DataFrame, commits: DataFrame) -> tuple[DataFrame, str]:
+def sync_store(store: IndexStore, log: DataFrame, commits: DataFrame,
+               valid_in: DataFrame | None = None) -> tuple[DataFrame, str]:
     """Sync the latest committed version of ``store`` and publish the result.
 
     Returns the report (``notebook_id, new_rev, added, modified, deleted,
     status``) and the folder of the current version. A sync that moves no
-    cursor publishes nothing.
+    cursor publishes nothing. Cursors must name a commit in ``valid_in``
+    (default: ``commits``).
     """
     _, path = _latest(store)
     cursors = load_extra(store.spark, path, "cursors")
-    changes, new_cursors, report = plan_sync(cursors, log, commits)
+    changes, new_cursors, report = plan_sync(cursors, log, commits, valid_in)
     report = materialize(report)
     if new_cursors.exceptAll(cursors.select(*new_cursors.columns)).isEmpty():
         return report, path
     return report, publish_changes(store, path, changes, {"cursors": new_cursors, "report": report})
 
 
+def commit_and_sync(store: IndexStore, history: RevisionLog, files: DataFrame,
+                    notebooks: DataFrame) -> DataFrame:
+    """Commit all working directories to ``history``, then sync ``store`` with it.
+
+    A cursor that named no commit before this one stays bad: its notebook's files are
+    committed, its index is left alone. Returns per notebook ``head_rev``, the number of
+    paths ``committed``, ``status`` and, unless the cursor is bad, the paths ``indexed``
+    and the ``live_notes`` and ``postings`` of the index afterwards.
+    """
+    before = materialize(history.commits)
+    rows = history.append(commit_working_tree(files, notebooks, before, history.log))
+    report, path = sync_store(store, history.log, history.commits, valid_in=before)
+    ix = load_index(store.spark, path)
+    committed = rows.groupBy("notebook_id").agg(F.count(F.lit(1)).alias("committed"))
+    notes = ix.field_stats.filter("field = 'body'").select("notebook_id", F.col("n_docs").alias("live_notes"))
+    postings = ix.term_stats.groupBy("notebook_id").agg(F.sum("df").alias("postings"))
+    out = notebooks.select("notebook_id")
+    for part in (latest_revisions(history.commits), committed, report, notes, postings):
+        out = out.join(part, "notebook_id", "left")
+
+    def if_ok(value) -> Column:
+        return F.when(F.col("status") == "ok", F.coalesce(value, F.lit(0))).cast("bigint")
+
+    return out.select(
+        "notebook_id", F.col("target_rev").alias("head_rev"),
+        F.coalesce("committed", F.lit(0)).cast("bigint").alias("committed"), "status",
+        if_ok(F.col("added") + F.col("modified") + F.col("deleted")).alias("indexed"),
+        if_ok(F.col("live_notes")).alias("live_notes"), if_ok(F.col("postings")).alias("postings"))
+
+
 def sync_revision_steps(store: IndexStore, log: DataFrame, commits: DataFrame,
                         max_steps: int | None = None) -> DataFrame:
     """Catch up one revision at a time, publishing a version after each step.

@@ -60,6 +60,11 @@ def instant(at: _dt.datetime | str) -> Column:
     return F.lit(str(at)).cast("timestamp_ntz")
 
 
+def utc_now() -> _dt.datetime:
+    """The current time as a UTC wall-clock value."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 def snapshot(log: DataFrame, as_of: _dt.datetime | str | None = None,
              extra: list[str] | None = None) -> DataFrame:
     """Live notes of every notebook, latest or as of an instant.
@@ -88,19 +93,30 @@ def snapshot_at_revisions(log: DataFrame, cursors: DataFrame,
     return snapshot(rows)
 
 
-def snapshot_at_revision(log: DataFrame, rev: int | None = None,
-                         commits: DataFrame | None = None) -> DataFrame:
-    """Every notebook's notes at revision ``rev`` (the latest when ``None``).
+def check_revisions(revs: DataFrame, commits: DataFrame, column: str = "rev"):
+    """Split named revisions into known and unknown ones: ``(known, unknown)``.
+
+    Revision numbers belong to a notebook: one that no commit of that same notebook
+    has is unknown. A NULL in ``column`` stands for the notebook's latest revision.
+    """
+    latest = commits.groupBy("notebook_id").agg(F.max("rev").alias("_latest"))
+    named = (revs.join(latest, "notebook_id", "left")
+             .withColumn(column, F.coalesce(F.col(column), "_latest")).drop("_latest"))
+    there = commits.select("notebook_id", F.col("rev").alias(column))
+    return (named.join(there, ["notebook_id", column], "left_semi"),
+            named.join(there, ["notebook_id", column], "left_anti"))
+
+
+def snapshot_at_revision(log: DataFrame, commits: DataFrame, revs: DataFrame):
+    """Each notebook's notes at a revision of its own: ``(notes, unknown)``.
 
-    A revision that no commit (or, without ``commits``, no log row) names is
-    an error. Returns the columns of :func:`snapshot`.
+    ``revs`` holds ``notebook_id, rev`` (NULL: the latest). Notes have ``at_rev``, the
+    named revision, beside the columns of :func:`snapshot`; notebooks whose revision is
+    unknown have none and are listed in ``unknown``.
     """
-    if rev is None:
-        return snapshot(log)
-    known = commits if commits is not None else log
-    if known.filter(F.col("rev") == F.lit(rev)).limit(1).count() == 0:
-        raise ValueError(f"unknown revision: {rev}")
-    return snapshot(log.filter(F.col("rev") <= F.lit(rev)))
+    known, unknown = check_revisions(revs.select("notebook_id", "rev"), commits)
+    rows = log.join(known.withColumnRenamed("rev", "at_rev"), "notebook_id").filter("rev <= at_rev")
+    return snapshot(rows, extra=["at_rev"]), unknown
 
 
 def _fields_differ(a: str, b: str) -> Column:
@@ -134,6 +150,7 @@ def _two_state_diff(log: DataFrame, old_filter: Column | None,
         *keys, "status",
         *[F.when(F.col("status") != "deleted", F.col("n")[f]).alias(f) for f in NOTE_FIELDS],
         F.when(n_live, F.col("n")["rev"]).alias("rev"),
+        F.when(o_live, F.col("o")["body"]).alias("old_body"),
     )
 
 
@@ -149,7 +166,7 @@ def snapshot_diff(log: DataFrame, t1: _dt.datetime | str | None,
     ts = F.col("committed_at")
     old = None if t1 is None else ts <= instant(t1)
     new = None if t2 is None else ts <= instant(t2)
-    return _two_state_diff(log, old, new, ["notebook_id", "path"])
+    return _two_state_diff(log, old, new, ["notebook_id", "path"]).drop("old_body")
 
 
 def revision_diff(log: DataFrame, revs: DataFrame, old_col: str = "old_rev",
@@ -159,14 +176,35 @@ def revision_diff(log: DataFrame, revs: DataFrame, old_col: str = "old_rev",
     ``revs`` holds ``notebook_id`` with an old (NULL: empty collection) and a
     new revision. Only notebooks listed in ``revs`` appear.
     """
+    return _between_revisions(log, revs, old_col, new_col).drop("old_body")
+
+
+def _between_revisions(log: DataFrame, revs: DataFrame, old_col: str, new_col: str) -> DataFrame:
     r = revs.select("notebook_id", F.col(old_col).alias("_old"), F.col(new_col).alias("_new"))
-    rows = log.join(r, "notebook_id").filter(F.col("rev") <= F.col("_new"))
+    # ``greatest`` skips NULLs; the old revision may be later than the new one.
+    rows = log.join(r, "notebook_id").filter(F.col("rev") <= F.greatest("_old", "_new"))
     old = F.col("_old").isNotNull() & (F.col("rev") <= F.col("_old"))
     new = F.col("rev") <= F.col("_new")
     return _two_state_diff(rows, old, new, ["notebook_id", "path"])
 
 
-def append_revision(log: DataFrame, commits: DataFrame, edits: DataFrame) -> DataFrame:
+def named_revision_diff(log: DataFrame, commits: DataFrame, revs: DataFrame):
+    """Net change between two named revisions of each notebook: ``(changes, unknown)``.
+
+    ``revs`` holds ``notebook_id, old_rev, new_rev``; without an old revision all notes
+    are added, without a new one the latest is taken. Changes are ``notebook_id, path,
+    status, old_body, new_body``. Notebooks naming an unknown revision have none and are
+    listed in ``unknown``.
+    """
+    known, unknown_new = check_revisions(revs.select("notebook_id", "old_rev", "new_rev"), commits, "new_rev")
+    there = commits.select("notebook_id", F.col("rev").alias("old_rev"))
+    unknown_old = known.filter("old_rev IS NOT NULL").join(there, ["notebook_id", "old_rev"], "left_anti")
+    unknown = unknown_new.unionByName(unknown_old)
+    changes = _between_revisions(log, known.join(unknown_old, "notebook_id", "left_anti"), "old_rev", "new_rev")
+    return changes.select("notebook_id", "path", "status", "old_body", F.col("body").alias("new_body")), unknown
+
+
+def append_revision(commits: DataFrame, edits: DataFrame) -> DataFrame:
     """New log rows recording ``edits`` as each notebook's next revision.
 
     ``edits`` holds ``notebook_id, path, title, body, mtime, section,
@@ -176,7 +214,6 @@ def append_revision(log: DataFrame, commits: DataFrame, edits: DataFrame) -> Dat
     unchanged, so nothing else is written. Returns the rows to append with
     ``rev``; deletion rows hold NULL fields.
     """
-    del log  # carried-over notes need no rows; kept for a uniform signature
     next_rev = commits.groupBy("notebook_id").agg((F.max("rev") + 1).alias("rev"))
     e = edits.join(next_rev, "notebook_id", "left").withColumn(
         "rev", F.coalesce(F.col("rev"), F.lit(1).cast("bigint")))

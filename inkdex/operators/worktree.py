@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkdex.functions.text import valid_utf8
-from inkdex.operators.versions import snapshot
+from inkdex.operators.versions import instant, snapshot, utc_now
 
 STATE_DIR = ".nb"
 
@@ -106,7 +106,7 @@ def commit_working_tree(files: DataFrame, notebooks: DataFrame, commits: DataFra
     changes gets revision ``max(commits.rev) + 1``. Returns ``notebook_id,
     rev, path, body, deleted, committed_at``.
     """
-    when = committed_at if committed_at is not None else F.current_timestamp().cast("timestamp_ntz")
+    when = committed_at if committed_at is not None else instant(utc_now())
     tree = working_tree(files, notebooks)
     snap = (snapshot(log).join(notebooks.select("notebook_id"), "notebook_id", "left_semi")
             .select("notebook_id", "path", F.col("body").alias("_old"), F.lit(True).alias("_s")))

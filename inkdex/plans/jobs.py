@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkdex.operators import approximate as approx
-from inkdex.operators import evaluation, history, indexing, maintenance, matching, search
+from inkdex.operators import evaluation, history, indexing, maintenance, matching, ordered, search
 from inkdex.operators import timetravel, versions, worktree
 from inkdex.sources.documents import documents_as_notes
+from inkdex.sources.revisions import RevisionLog
 from inkdex.sources.storage import (
     IndexStore,
     fresh_dir,
@@ -51,6 +52,11 @@ def _log(spark, d):
     return table(spark, d, "note_versions")
 
 
+def _history(spark, d) -> RevisionLog:
+    """The folder's revision log, with new revisions going to the scratch folder."""
+    return RevisionLog(fresh_dir(spark, "revisions"), _log(spark, d), table(spark, d, "commits"))
+
+
 def _latest_notes(spark, d) -> DataFrame:
     return versions.snapshot(_log(spark, d)).select(*indexing.NOTE_COLUMNS)
 
@@ -303,8 +309,9 @@ def zero_result_searches(spark, d):
 
 def search_quality_ndcg(spark, d):
     searches, clauses = _logged_clauses(spark, d)
-    res = timetravel.search_as_of_issue(_log(spark, d), searches, clauses, _kinds(spark, d)).results
     labels = evaluation.relevance_labels(table(spark, d, "judgments").distinct())
+    searches, clauses = (t.join(labels, "query_id", "left_semi") for t in (searches, clauses))
+    res = timetravel.search_as_of_issue(_log(spark, d), searches, clauses, _kinds(spark, d)).results
     return evaluation.ndcg(res, labels).select("query_id", "judged", "dcg", "ndcg")
 
 
@@ -333,6 +340,37 @@ def snapshot_diff(spark, d, t1=T1, t2=T2):
         "notebook_id", "path", "status", F.col("body").alias("new_body"))
 
 
+def snapshot_at_revision(spark, d):
+    """Every notebook's notes at the revision that its search index reflects."""
+    revs = table(spark, d, "notebooks").select("notebook_id", F.col("indexed_rev").alias("rev"))
+    notes, unknown = versions.snapshot_at_revision(_log(spark, d), table(spark, d, "commits"), revs)
+    return _with_report(notes.select("notebook_id", "at_rev", "path", "rev", *versions.NOTE_FIELDS),
+                        unknown, "snapshot-at-revision")
+
+
+def revision_diff(spark, d):
+    """What changed in every notebook since the middle one of its revisions."""
+    commits = table(spark, d, "commits")
+    revs = commits.select("notebook_id", "rev").distinct()
+    middle = revs.groupBy("notebook_id").agg(F.floor(F.count("rev") / 2).alias("place"))
+    placed = ordered.running(revs, ["notebook_id"], ["rev"], {"place": ("count", "rev")})
+    old = placed.join(middle, ["notebook_id", "place"]).select("notebook_id", F.col("rev").alias("old_rev"))
+    named = middle.select("notebook_id", F.lit(None).cast("bigint").alias("new_rev")).join(old, "notebook_id", "left")
+    changes, unknown = versions.named_revision_diff(_log(spark, d), commits, named)
+    return _with_report(changes, unknown, "revision-diff")
+
+
+def history_search_index(spark, d):
+    """Postings of every note version with the time each was current, saved for as-of searches."""
+    postings, _, _ = timetravel.save_history_index(_log(spark, d), fresh_dir(spark, "history-index"))
+    return postings.select("notebook_id", "field", "term", "path", F.col("from_rev").alias("rev"),
+                           "tf", "positions", "valid_from", "valid_to")
+
+
+def annotate_lines(spark, d):
+    return history.annotate_lines(_log(spark, d))
+
+
 def ingest_version_log(spark, d):
     clean, quarantine = history.ingest_version_log(_log(spark, d), table(spark, d, "commits"))
     out = fresh_dir(spark, "clean-log")
@@ -371,11 +409,11 @@ def live_notes_growth(spark, d):
 
 
 def approx_distinct_terms(spark, d):
-    return approx.approx_distinct_terms(_latest_index(spark, d).postings)
+    return approx.approx_distinct_terms(indexing.tokenize(_latest_notes(spark, d), ["body"]))
 
 
 def approx_top_terms(spark, d):
-    return approx.top_terms_overall(_latest_index(spark, d).postings)
+    return approx.top_terms_overall(indexing.tokenize(_latest_notes(spark, d), ["body"]))
 
 
 def approx_note_length_quantiles(spark, d):
@@ -390,14 +428,17 @@ def status_working_tree(spark, d):
 
 
 def commit_working_tree(spark, d):
-    log, commits = _log(spark, d), table(spark, d, "commits")
-    rows = worktree.commit_working_tree(table(spark, d, "note_files"), table(spark, d, "notebooks"),
-                                        commits, log)
-    out = fresh_dir(spark, "commit")
-    rows.write.parquet(f"{out}/new_rows")
-    written = spark.read.parquet(f"{out}/new_rows")
-    versions.new_commit_rows(written, F.col("committed_at")).write.parquet(f"{out}/new_commits")
-    return written
+    revisions = _history(spark, d)
+    rows = revisions.append(worktree.commit_working_tree(
+        table(spark, d, "note_files"), table(spark, d, "notebooks"), revisions.commits, revisions.log))
+    return rows.select("notebook_id", "rev", "path", "body", "deleted", "committed_at")
+
+
+def commit_and_sync(spark, d):
+    """Commit uncommitted files, then bring every index up to date with them."""
+    files, notebooks = table(spark, d, "note_files"), table(spark, d, "notebooks")
+    worktree.read_notes(files, notebooks)[1].write.parquet(fresh_dir(spark, "quarantine"))
+    return maintenance.commit_and_sync(_store_at_cursors(spark, d), _history(spark, d), files, notebooks)
 
 
 def checkout_latest(spark, d):

@@ -77,7 +77,7 @@ def test_append_revision(spark):
                                    (1, "c", None, None, None, None, True)],
                                   "notebook_id bigint, path string, title string, body string, "
                                   "mtime string, section string, deleted boolean")
-    rows = V.append_revision(log, commits, edits)
+    rows = V.append_revision(commits, edits)
     got = sorted((r["rev"], r["path"], r["body"], r["deleted"]) for r in rows.collect())
     assert got == [(4, "a", "new", False), (4, "c", None, True)]
 
@@ -90,12 +90,32 @@ def test_snapshot_ignores_arrival_order(spark, data_dir, sf):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _commits(spark):
+    # Notebook 2 has a revision 9 that notebook 1 lacks.
+    return spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 9)], "notebook_id bigint, rev bigint")
+
+
 def test_snapshot_at_revision(spark):
-    log = _log(spark)
-    assert sorted(r["path"] for r in V.snapshot_at_revision(log, 2).collect()) == ["a", "b", "c"]
-    assert sorted(r["path"] for r in V.snapshot_at_revision(log).collect()) == ["a", "c"]
-    with pytest.raises(ValueError):
-        V.snapshot_at_revision(log, 9)
+    def paths(rev):
+        revs = spark.createDataFrame([(1, rev)], "notebook_id bigint, rev bigint")
+        notes, unknown = V.snapshot_at_revision(_log(spark), _commits(spark), revs)
+        return sorted((r["path"], r["at_rev"]) for r in notes.collect()), unknown.count()
+
+    assert paths(2) == ([("a", 2), ("b", 2), ("c", 2)], 0)
+    assert paths(None) == ([("a", 3), ("c", 3)], 0)
+    assert paths(9) == ([], 1)
+
+
+def test_named_revision_diff(spark):
+    def changes(old, new):
+        revs = spark.createDataFrame([(1, old, new)], "notebook_id bigint, old_rev bigint, new_rev bigint")
+        rows, unknown = V.named_revision_diff(_log(spark), _commits(spark), revs)
+        return sorted((r["status"], r["path"]) for r in rows.collect()), unknown.count()
+
+    assert changes(1, None) == ([("added", "c")], 0)
+    assert changes(3, 2) == ([("added", "b")], 0)
+    assert changes(2, 3) == ([("deleted", "b")], 0)
+    assert changes(9, 3) == changes(1, 9) == ([], 1)
 
 
 def test_diff_law_on_the_revision_log(spark, data_dir):
