@@ -11,8 +11,8 @@ The document with the largest doc_id stays. Each document then finds its group b
 alone, in a join of narrow rows that adaptive execution can split.
 
 Defined cases: a null text counts as empty; texts that differ in any byte differ; rows
-with the same doc_id and text are one document that is listed as often as it occurs;
-extra columns are ignored by ``duplicate_groups`` and kept by ``distinct_documents``.
+with the same doc_id and text are one document that is listed as often as it occurs; a row
+without doc_id stays only if no equal text has one; extra columns are ignored by ``duplicate_groups`` and kept by ``distinct_documents``.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     groups = (merged.groupBy("digest", "content").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
               .select("digest", "keep_id", "group_size"))
     return rows.select("doc_id", "digest").join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
 
 
@@ -44,7 +44,7 @@ def distinct_documents(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The documents that stay, with all their columns."""
     rows = _digested(docs, salts, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"],
                                            F.col("text").isNull().alias("__null")).alias("row"))
-    keep = [F.max("doc_id").alias("doc_id"), F.max_by("row", "doc_id").alias("row")]
+    keep = [F.max("doc_id").alias("doc_id"), F.max_by("row", F.struct("doc_id")).alias("row")]
     merged = rows.groupBy("digest", "salt", "content").agg(*keep)
     stays = merged.groupBy("digest", "content").agg(*keep)
     return stays.select(*[F.when(~F.col("row.__null"), F.col("content")).alias("text") if c == "text"

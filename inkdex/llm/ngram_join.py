@@ -24,7 +24,7 @@ written out.
 
 Defined cases: a null or empty text, or one without words, has no shingles and links with
 nothing; a text of fewer words than a shingle is one shingle; repeated rows link with each
-other. Columns other than doc_id and text are not read.
+other; a doc_id may occur with several texts or be null. Columns other than doc_id and text are not read.
 """
 
 from __future__ import annotations
@@ -170,9 +170,10 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             keep = []
             left, right = (
                 (own for texts in chunks(batch.column(c)) for own in shingle_sets(texts, size)) for c in ("x", "y"))
-            for x, y in zip(left, right):
+            for a, b, x, y in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), left, right):
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                # Where a doc_id occurs with several texts, only the node's own text counts.
+                keep.append(100 * common >= percent * (len(x) + len(y) - common) and (node_of(x), node_of(y)) == (a, b))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
@@ -191,7 +192,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = documents.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "strong", *SKETCH)])
     needed = shared.select("node").distinct().join(nodes, "node")
-    texts = saved(needed.select("node", "doc_id").join(docs.select("doc_id", "text"), "doc_id").select("node", "text"), "texts")
+    texts = saved(needed.select("node", F.col("doc_id").alias("owner"))
+                  .join(docs.select("doc_id", "text"), F.col("owner").eqNullSafe(F.col("doc_id"))).select("node", "text"), "texts")
 
     # First the member of each block that shares most blocks, against the others.
     centre = shared.groupBy("node").agg(F.sum("n").alias("score"))

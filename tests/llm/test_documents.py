@@ -46,6 +46,16 @@ def test_exact_duplicates(spark):
     assert exact_dedup.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_exact_duplicates_without_doc_id(spark):
+    docs = spark.createDataFrame([(None, "a", "x"), (None, "b", "y"), (4, "b", None), (4, "c", "z")],
+                                 "doc_id long, text string, source string")
+    got = sorted((r.text_sha256 == hashlib.sha256(b"b").hexdigest(), str(r.doc_id), r.kept)
+                 for r in exact_dedup.duplicate_groups(docs).collect())
+    assert got == [(False, "4", True), (False, "None", True), (True, "4", True), (True, "None", False)]
+    kept = exact_dedup.distinct_documents(docs).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, [r for r in docs.collect() if tuple(r) != (None, "b", "y")]))
+
+
 def shingle_set(text, size):
     found = (text or "").encode().lower().split()
     return {tuple(found[i:i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
@@ -77,6 +87,14 @@ def test_near_duplicates_of_no_documents(spark):
     assert ngram_join.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_near_duplicates_with_repeated_and_missing_doc_ids(spark):
+    one, two = prose(200, 11), prose(200, 12)
+    docs = spark.createDataFrame([(5, one), (5, two), (3, one + " end"), (4, two + " end"), (None, prose(200, 13)), (9, None)],
+                                 "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in ngram_join.near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted([(5, 3), (5, 4), (3, 3), (4, 4), (None, None), (9, 9)], key=str)
+
+
 def test_similar_sets_share_a_block():
     """The guarantee behind the join, for sets right at the allowed difference."""
     draw = np.random.default_rng(3)
