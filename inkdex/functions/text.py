@@ -107,13 +107,11 @@ def idf(n_docs: Column, df: Column) -> Column:
 
 
 def bm25(tf: Column, idf_value: Column, dl_q: Column, avgdl: Column,
-         k1: float | Column = K1, b: float | Column = B) -> Column:
+         k1: float = K1, b: float = B) -> Column:
     """BM25 term weight for one field of one note."""
-    k1c = k1 if isinstance(k1, Column) else F.lit(float(k1))
-    bc = b if isinstance(b, Column) else F.lit(float(b))
     tfd = tf.cast("double")
-    norm = k1c * (F.lit(1.0) - bc + bc * dl_q.cast("double") / avgdl.cast("double"))
-    return idf_value * (k1c + F.lit(1.0)) * tfd / (tfd + norm)
+    norm = k1 * (1.0 - b + b * dl_q.cast("double") / avgdl.cast("double"))
+    return idf_value * (k1 + 1.0) * tfd / (tfd + norm)
 
 
 def rank_score(score: Column) -> Column:

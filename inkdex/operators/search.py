@@ -151,8 +151,8 @@ def _phrase_tf(shifted: Column) -> Column:
 
 def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: DataFrame,
                 stats: DataFrame, token_idf: DataFrame | None = None,
-                k1: float | Column = K1, b: float | Column = B,
-                validity: bool = False) -> DataFrame:
+                k1: float = K1, b: float = B, validity: bool = False,
+                grid: list[tuple[float, float]] | None = None) -> DataFrame:
     """Score every clause against the postings.
 
     ``qtok``: ``query_id, notebook_id, clause_id, occur, field, boost,
@@ -165,7 +165,8 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
     ``stats``: ``query_id, field, n_docs, avgdl``.
     ``token_idf``: ``query_id, clause_id, rel, idf``; when absent the document
     frequency is counted from the candidate postings themselves.
-    Returns ``query_id, notebook_id, clause_id, occur, n_must, path, score``.
+    Returns ``query_id, notebook_id, clause_id, occur, n_must, path, score``; with a
+    ``grid`` of ``(k1, b)`` pairs, ``score`` is an array with one score per pair.
     """
     avg = stats.select("query_id", "field", "avgdl")
     if token_idf is not None:
@@ -189,9 +190,10 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
 
     keys = ["query_id", "notebook_id", "clause_id", "occur", "n_must", "mult", "path"]
     weight = F.col("boost") * F.col("mult")
-    terms = cand.filter(F.col("n_tok") == 1).select(
-        *keys, (weight * bm25(F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), k1, b))
-        .alias("score"))
+    scores = [weight * bm25(F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), *pair)
+              for pair in grid or [(k1, b)]]
+    score = (F.array(*scores) if grid else scores[0]).alias("score")
+    terms = cand.filter(F.col("n_tok") == 1).select(*keys, score)
 
     phr = (cand.filter(F.col("n_tok") > 1)
            .groupBy(*keys, "boost", "n_tok")
@@ -201,25 +203,29 @@ def clause_hits(qtok: DataFrame, qpath: DataFrame, postings: DataFrame, live: Da
            .filter(F.col("m") == F.col("n_tok"))
            .withColumn("tf", _phrase_tf(F.col("sh")))
            .filter(F.col("tf") > 0))
-    phrases = phr.select(
-        *keys, (weight * bm25(F.col("tf"), F.col("idf"), F.col("dl_q"), F.col("avgdl"), k1, b))
-        .alias("score"))
+    phrases = phr.select(*keys, score)
 
     p = qpath.join(live.withColumnRenamed("path", "text"), ["notebook_id", "text"])
     if validity:
         p = p.filter((F.col("from_rev") <= F.col("eff_rev"))
                      & (F.col("to_rev").isNull() | (F.col("eff_rev") < F.col("to_rev"))))
     n_body = stats.filter(F.col("field") == DEFAULT_FIELD).select("query_id", "n_docs")
+    exact = weight * idf(F.col("n_docs"), F.lit(1))
     paths = p.join(n_body, "query_id").select(
         "query_id", "notebook_id", "clause_id", "occur", "n_must", "mult", F.col("text").alias("path"),
-        (F.col("boost") * F.col("mult") * idf(F.col("n_docs"), F.lit(1))).alias("score"))
+        (F.array_repeat(exact, len(grid)) if grid else exact).alias("score"))
     return terms.unionByName(phrases).unionByName(paths)
 
 
-def combine(hits: DataFrame) -> DataFrame:
-    """Apply the Boolean rules and sum clause scores per query and note."""
+def combine(hits: DataFrame, n_scores: int | None = None) -> DataFrame:
+    """Apply the Boolean rules and sum clause scores per query and note.
+
+    ``n_scores`` is the length of ``score`` where that is an array.
+    """
+    total = lambda score: F.sum(F.when(F.col("occur") != "must_not", score))
+    score = F.col("score")
     g = hits.groupBy("query_id", "notebook_id", "path").agg(
-        F.sum(F.when(F.col("occur") != "must_not", F.col("score"))).alias("score"),
+        (F.array(*[total(score[i]) for i in range(n_scores)]) if n_scores else total(score)).alias("score"),
         F.sum(F.when(F.col("occur") == "must", F.col("mult")).otherwise(F.lit(0))).alias("must_hits"),
         F.sum(F.when(F.col("occur") == "should", F.col("mult")).otherwise(F.lit(0))).alias("should_hits"),
         F.max(F.col("occur") == "must_not").alias("excluded"),
@@ -260,8 +266,8 @@ def _split(runnable: DataFrame):
 
 
 def match_queries(ix: Index, clauses: DataFrame, queries: DataFrame | None = None,
-                  field_kinds: DataFrame | None = None, k1: float | Column = K1,
-                  b: float | Column = B, term_filter: list[str] | None = None):
+                  field_kinds: DataFrame | None = None, k1: float = K1,
+                  b: float = B, term_filter: list[str] | None = None):
     """Every note matching each query, unranked: ``(hits, verdict)``.
 
     ``hits`` is ``query_id, notebook_id, path, score``; ``verdict`` is

@@ -323,9 +323,9 @@ def tune_bm25(spark, d):
 
 def learn_to_rank(spark, d):
     searches, clauses = _logged_clauses(spark, d)
-    reranked, _ = evaluation.learn_to_rank(_log(spark, d), searches, clauses,
-                                           table(spark, d, "judgments"), _kinds(spark, d))
-    return reranked
+    reranked, quality = evaluation.learn_to_rank(_log(spark, d), searches, clauses,
+                                                 table(spark, d, "judgments"), _kinds(spark, d))
+    return _with_report(reranked, quality, "learn-to-rank")
 
 
 # -- versions -----------------------------------------------------------------------
