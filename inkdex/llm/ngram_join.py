@@ -227,7 +227,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     placed = (nodes.select("node", "doc_id").join(families, "node", "left")
               .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
-    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Saved, so that the join below has shuffles of its own, which Spark splits for a large family.
+    least = saved(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
     named = placed.join(least, "component").select("node", "component_id")
     return (documents.select("doc_id", "n_shingles", "node").join(named, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
