@@ -8,7 +8,9 @@ score well against the page as a whole are content.
 
 Before that, parts that say themselves what they are get left out: menus, page headers,
 footers, sidebars, forms, adverts, notices and comments, by tag or by class, id and role.
-If a page marks its article, only paths inside it compete.
+Names also sit on wrappers of the whole layout, and some sites put every page in a form, so
+an element left out for its names or as a form stays if it holds the page's article or most
+of its text. If a page marks its article, only paths inside it compete.
 
 Pages are read one by one in Arrow batches without a shuffle. Defined cases: a null or
 empty html, or a page without text, gives an empty text; unclosed and misplaced tags are
@@ -27,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 CONTENT_SCORE = 0.25  # of the page's mean, weighted by length
+MOST = 0.5  # of the page's text; an element with more is no mere side part
+MOST_TALK = 0.9  # the same for comments, which often are longer than their article
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S)
@@ -38,13 +42,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 UNREAD = frozenset("script style title noscript template iframe textarea svg math object canvas audio video select".split())
-CLUTTER = frozenset("nav footer aside form menu dialog button fieldset head".split())
+CLUTTER = frozenset("nav footer aside menu dialog button fieldset head".split())
 # Words of a class, id or role that name a part of the page other than the article.
 CLUTTER_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus discussion footer gdpr login masthead menu modal nav navbar navigation newsletter "
     "notice notices pager pagination popup promo promotion related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+TALK_WORDS = frozenset("comment comments discussion disqus replies reply".split())
 ARTICLE = frozenset(("article", "main"))
 # Opening one of these closes an open one of the second list.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
@@ -61,55 +66,63 @@ class Block(NamedTuple):
 class Element(NamedTuple):
     tag: str
     path: str
+    up: int  # the parent's number
     clutter: bool
+    share: float  # clutter unless it holds more than this share of the page's text; 0: no clutter
+    in_talk: bool
     in_article: bool
 
 
-def _is_clutter(tag: str, attributes: str, parent: Element) -> bool:
+class Piece(NamedTuple):
+    """Text between two tags, and the number of the element it lies in."""
+
+    element: int
+    text: str
+    linked: bool
+
+
+def _clutter(tag: str, attributes: str, parent: Element) -> tuple[bool, float]:
+    """Whether an element is clutter whatever it holds, and else its ``share``."""
     if tag in CLUTTER or tag == "header" and not parent.in_article:
-        return True
+        return True, 0
+    share = MOST if tag == "form" else 0
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return False, share
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, 0
         if name == "style":
             if re.search(r"display\s*:\s*none", value):
-                return True
+                return True, 0
             continue
         for one in value.split():
             parts = [w.lower() for w in _WORD.findall(one)]
             if parts and parts[0] not in ("has", "with", "no") and CLUTTER_WORDS.intersection(parts):
-                return True
-    return False
+                share = max(share, MOST_TALK if TALK_WORDS.intersection(parts) else MOST)
+    return False, share
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, without the parts that are clutter by their own account."""
-    stack, blocks = [Element("", "", False, False)], []
-    held: list[str] = []
-    links, at, path = 0, 0, stack[0]
+def _read(html: str) -> tuple[list[Element], list[list[Piece]]]:
+    """All elements, parents first, and the pieces of each block in order."""
+    elements = [Element("", "", 0, False, 0, False, False)]
+    stack, blocks = [0], []
+    held: list[Piece] = []
+    at = 0
 
     def flush() -> None:
-        nonlocal links
-        text = " ".join(unescape("".join(held)).split())
-        if text:
-            blocks.append(Block(path.path, text, links, path.in_article))
-        held.clear()
-        links = 0
+        nonlocal held
+        if held:
+            blocks.append(held)
+            held = []
 
     while True:
         found = _TAG.search(html, at)
-        if not stack[-1].clutter and (text := html[at:found.start() if found else len(html)]):
-            if not held:
-                path = stack[-1]
-            held.append(text)
-            if any(e.tag == "a" for e in stack[-3:]):
-                links += len(text)
+        if not elements[stack[-1]].clutter and (text := html[at:found.start() if found else len(html)]):
+            held.append(Piece(stack[-1], text, any(elements[e].tag == "a" for e in stack[-3:])))
         if not found:
             flush()
-            return blocks
+            return elements, blocks
         at = found.end()
         tag = (found[2] or found[5] or "").lower()
         if not tag:
@@ -118,10 +131,10 @@ def read_blocks(html: str) -> list[Block]:
         if tag not in INLINE:
             flush()
         elif tag == "br" and held:
-            held.append(" ")
+            held.append(Piece(held[-1].element, " ", False))
         if closing:
             for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == tag:
+                if elements[stack[k]].tag == tag:
                     del stack[k:]
                     break
             continue
@@ -133,14 +146,56 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if tag not in INLINE:
             for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == "p" or stack[k].tag in CLOSES.get(tag, ()):
+                open_tag = elements[stack[k]].tag
+                if open_tag == "p" or open_tag in CLOSES.get(tag, ()):
                     del stack[k:]
                     break
-                if stack[k].tag not in INLINE:
+                if open_tag not in INLINE:
                     break
-        up = stack[-1]
-        stack.append(Element(tag, up.path if tag in INLINE else f"{up.path}/{tag}", up.clutter or _is_clutter(tag, attributes, up),
-                             up.in_article or tag in ARTICLE))
+        up = elements[stack[-1]]
+        clutter, share = (True, 0) if up.clutter else _clutter(tag, attributes, up)
+        elements.append(Element(tag, up.path if tag in INLINE else f"{up.path}/{tag}", stack[-1], clutter, share,
+                                up.in_talk or share == MOST_TALK, up.in_article or tag in ARTICLE))
+        stack.append(len(elements) - 1)
+
+
+def _left_out(elements: list[Element], blocks: list[list[Piece]]) -> list[bool]:
+    """For each element whether it is clutter or lies in clutter."""
+    if not any(e.share for e in elements):
+        return [e.clutter for e in elements]
+    size = [0] * len(elements)
+    for pieces in blocks:
+        for p in pieces:
+            if not p.linked:
+                size[p.element] += len(p.text.strip())
+    for k in range(len(elements) - 1, 0, -1):
+        size[elements[k].up] += size[k]
+    # Teasers and comments are often marked as articles too: the page's own are long and, if any is, outside comments.
+    articles = [k for k, e in enumerate(elements) if e.tag == "article" and not e.clutter and e.share != MOST_TALK]
+    articles = [k for k in articles if not elements[k].in_talk] or articles
+    longest = max((size[k] for k in articles), default=0)
+    holds = [False] * len(elements)
+    for k in [k for k in articles if 2 * size[k] >= longest] + [k for k, e in enumerate(elements) if e.tag == "main" and not e.clutter]:
+        while k and not holds[k]:
+            holds[k] = True
+            k = elements[k].up
+    out = [False] * len(elements)
+    for k, e in enumerate(elements):
+        out[k] = out[e.up] or e.clutter or e.share > 0 and not holds[k] and size[k] <= e.share * size[0]
+    return out
+
+
+def read_blocks(html: str) -> list[Block]:
+    """The page's blocks in order, without the parts that are clutter by their own account."""
+    elements, read = _read(html)
+    out, blocks = _left_out(elements, read), []
+    for pieces in read:
+        pieces = [p for p in pieces if not out[p.element]]
+        text = " ".join(unescape("".join(p.text for p in pieces)).split())
+        if text:
+            first = elements[pieces[0].element]
+            blocks.append(Block(first.path, text, sum(len(p.text) for p in pieces if p.linked), first.in_article))
+    return blocks
 
 
 def main_text(html: str) -> str:

@@ -28,6 +28,25 @@ def test_main_text_by_path_ratios():
     assert "One" not in tag_paths.main_text(html)
 
 
+def test_wrappers_named_like_clutter_keep_their_article():
+    text = "A long paragraph, with several sentences. It tells something, at length, and ends here."
+    side = '<div class="sidebar"><p>Aside, short.</p></div>'
+    for page in (f'<div class="content-sidebar-wrap"><main><p>{text}</p></main>{side}</div>',
+                 f'<div id="search-page"><article class="post tag-social"><p>{text}</p></article>{side}</div>',
+                 f'<div class="widget-layout"><p>{text}</p>{side}</div>',
+                 f'<form id="page"><div><p>{text}</p></div>{side}</form>'):
+        assert tag_paths.main_text(f"<body>{page}</body>") == text
+
+
+def test_comments_and_teasers_stay_out():
+    text = "A long paragraph, with several sentences. It tells something, at length, and ends here."
+    talk = f'<div id="comments">{f"<article class=comment-body><p>Well, {text}</p></article>" * 3}</div>'
+    teaser = '<div class="related"><article><p>Read on, here.</p></article></div>'
+    assert tag_paths.main_text(f"<body><article><p>{text}</p></article>{teaser}{talk}</body>") == text
+    assert tag_paths.main_text(f"<body><div><p>{text}</p></div>{talk}</body>") == text
+    assert tag_paths.main_text(f"<body><p>{text} <span class=ad>Buy.</span></p></body>") == text
+
+
 def test_odd_pages(spark):
     bodies = [None, "", "plain text", "<p>open <b>tags", "<<p>>x", "<p class='a>b</p>", "<script>x", PAGE, PAGE]
     rows = {r.page_id: r for r in tag_paths.extract_text(pages(spark, bodies)).collect()}
