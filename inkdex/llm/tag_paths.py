@@ -3,14 +3,15 @@
 A page is read as blocks of text (paragraphs, headings, list items), each at the end of a
 path of tags from the root. Blocks of one path usually play one role, so length, punctuation
 and link text are added up per path. The two ratios, text per block and punctuation per
-block, are smoothed over neighbouring blocks and fused into one score per path; paths that
-score well against the page as a whole are content.
+block, are fused into one score per path. The smallest element around all paths that score
+well against the page as a whole is the content, with its lists, captions and other short
+blocks; outside it, paths are kept whose score, smoothed over neighbouring blocks, is fair.
 
 Before that, parts that say themselves what they are get left out: menus, page headers,
 footers, sidebars, forms, adverts, notices and comments, by tag or by class, id and role.
 Names also sit on wrappers of the whole layout, and some sites put every page in a form, so
 an element left out for its names or as a form stays if it holds the page's article or most
-of its text. If a page marks its article, only paths inside it compete.
+of its text. If a page marks its article, that is the content instead.
 
 Pages are read one by one in Arrow batches without a shuffle. Defined cases: a null or
 empty html, or a page without text, gives an empty text; unclosed and misplaced tags are
@@ -61,6 +62,7 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     in_article: bool
+    element: int
 
 
 class Element(NamedTuple):
@@ -185,8 +187,8 @@ def _left_out(elements: list[Element], blocks: list[list[Piece]]) -> list[bool]:
     return out
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, without the parts that are clutter by their own account."""
+def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """All elements, and the blocks in order without the parts that are clutter by their own account."""
     elements, read = _read(html)
     out, blocks = _left_out(elements, read), []
     for pieces in read:
@@ -194,15 +196,45 @@ def read_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(p.text for p in pieces)).split())
         if text:
             first = elements[pieces[0].element]
-            blocks.append(Block(first.path, text, sum(len(p.text) for p in pieces if p.linked), first.in_article))
-    return blocks
+            blocks.append(Block(first.path, text, sum(len(p.text) for p in pieces if p.linked), first.in_article,
+                                pieces[0].element))
+    return elements, blocks
+
+
+def _around(elements: list[Element], blocks: list[Block], core: set[str]) -> list[bool]:
+    """For each block whether it lies in the smallest element with all blocks of ``core`` paths and more than one block."""
+    count, cores = [0] * len(elements), [0] * len(elements)
+    for b in blocks:
+        count[b.element] += 1
+        cores[b.element] += b.path in core
+    for k in range(len(elements) - 1, 0, -1):
+        count[elements[k].up] += count[k]
+        cores[elements[k].up] += cores[k]
+    if not cores[0]:
+        return [False] * len(blocks)
+    top = max((k for k in range(len(elements)) if cores[k] == cores[0] and count[k] > 1), default=0)
+    inside = [False] * len(elements)
+    for k, e in enumerate(elements):
+        inside[k] = k == top or inside[e.up]
+    return [inside[b.element] for b in blocks]
+
+
+def _not_links(blocks: list[Block]) -> set[str]:
+    """Paths whose text is not mostly links: lists of links never are content."""
+    linked: dict[str, list[int]] = {}
+    for b in blocks:
+        sums = linked.setdefault(b.path, [0, 0])
+        sums[0] += max(0, len(b.text) - b.link_chars)
+        sums[1] += len(b.text)
+    return {path for path, (plain, chars) in linked.items() if 2 * plain >= chars}
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one a line."""
-    blocks = read_blocks(html)
-    if any(b.in_article for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
+    elements, blocks = read_blocks(html)
+    if article := [b for b in blocks if b.in_article]:
+        keep = _not_links(article)
+        return "\n".join(b.text for b in article if b.path in keep)
     paths: dict[str, list[float]] = {}
     for b in blocks:
         sums = paths.setdefault(b.path, [0, 0, 0, 0])
@@ -210,7 +242,8 @@ def main_text(html: str) -> str:
         sums[1] += len(_STOPS.findall(b.text)) if b.link_chars < len(b.text) else 0
         sums[2] += 1
         sums[3] += len(b.text)
-    own = [(1 + paths[b.path][1] / paths[b.path][2]) * paths[b.path][0] / paths[b.path][2] for b in blocks]
+    alone = {path: (1 + stops / n) * plain / n for path, (plain, stops, n, _) in paths.items()}
+    own = [alone[b.path] for b in blocks]
     near = [own[0], *own, own[-1]] if own else []
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(near, near[1:], near[2:])]
     score: dict[str, float] = dict.fromkeys(paths, 0.0)
@@ -218,9 +251,17 @@ def main_text(html: str) -> str:
         score[b.path] += s / paths[b.path][2]
     length = sum(len(b.text) for b in blocks)
     bar = CONTENT_SCORE * sum(len(b.text) * score[b.path] for b in blocks) / max(1, length)
-    # Lists of links never are content. A heading is short by nature, so in a marked article all else stays.
-    keep = {p for p, (plain, _, _, chars) in paths.items() if 2 * plain >= chars}
-    return "\n".join(b.text for b in blocks if b.path in keep and (b.in_article or score[b.path] >= bar))
+    fair = _not_links(blocks)
+    # Half of the text outside links scores at least the median; one huge block does not raise it as it does a mean.
+    plain, median, above = sum(paths[p][0] for p in fair), 0.0, 0.0
+    for path in sorted(fair, key=alone.__getitem__, reverse=True):
+        median, above = alone[path], above + paths[path][0]
+        if 2 * above >= plain:
+            break
+    inside = _around(elements, blocks, {p for p in fair if alone[p] >= CONTENT_SCORE * median})
+    keep = _not_links([b for b, i in zip(blocks, inside) if i])
+    return "\n".join(b.text for b, i in zip(blocks, inside)
+                     if (b.path in keep if i else b.path in fair and score[b.path] >= bar))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,19 @@ def test_main_text_by_path_ratios():
     assert "One" not in tag_paths.main_text(html)
 
 
+def test_short_blocks_of_an_unmarked_article_stay():
+    text = ("A long paragraph, with several sentences. It tells something, at length, and ends here. " * 6).strip()
+    items = [f"Item {i} of a list between the paragraphs" for i in range(10)]
+    menu = f"<div><ul>{'<li><a href=/x>Another page of this site</a>' * 90}</ul></div><div><span>Log in</span></div>"
+    body = f"<h1>Head</h1><p>{text}</p><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul><p>{text}</p><table><tr><td>7</table><p>{text}</p>"
+    for article in (f"<div>{body}</div>", f"<div><div>{body}</div></div>"):
+        assert (tag_paths.main_text(f"<body>{menu}<div>Top</div>{article}</body>").split("\n")[-15:]
+                == ["Head", text, *items, text, "7", text])
+        assert "Log in" not in tag_paths.main_text(f"<body>{menu}<div>Top</div>{article}</body>")
+    long = f"<div><pre>{text * 40}</pre><p>{text}</p><ul><li>Short</ul></div>"
+    assert tag_paths.main_text(f"<body>{menu}{long}</body>").split("\n")[-2:] == [text, "Short"]
+
+
 def test_wrappers_named_like_clutter_keep_their_article():
     text = "A long paragraph, with several sentences. It tells something, at length, and ends here."
     side = '<div class="sidebar"><p>Aside, short.</p></div>'
