@@ -3,15 +3,18 @@
 Every document is cut into pieces: full windows, which are sequences of their own, and a
 rest. Rests are packed by retrieval: the longest unused rest of an index shard seeds a
 sequence, a BM25 inverted index over the shard's documents returns its nearest unused
-neighbours, and these fill the window greedily. Where no neighbour that shares a query
-term fits, the longest rest that fits is taken, which keeps padding low.
+neighbours by all of the seed's terms, and these fill the window greedily. Where no neighbour
+that shares a term fits, the longest rest that fits is taken, which keeps padding low.
 
 How it scales: documents are tokenised once and saved as one row each (term counts, not
 ids); document frequencies and the mean length are summed over all documents into one
-array of the vocabulary's size; shards are runs of ``SHARD`` consecutive rows, so no
-document is shuffled and a task holds one shard whatever the data's skew. A document's
-terms are its distinct token ids; a seed's query is its ``QUERY_TERMS`` terms of highest
-weight.
+array of the vocabulary's size. Similar documents are then brought together: a document's
+weighted terms are projected to ``DIMENSIONS`` numbers, a sample of these is halved again
+and again along its widest direction, and documents are shuffled once in the order of the
+resulting parts. Shards are runs of up to ``SHARD`` rows in that order, equal documents are
+dealt by their place in the input, and so a task holds few shards whatever the data's skew.
+A corpus of one shard is searched exactly; in a larger one, neighbours that the order puts
+into another shard are not seen.
 
 Defined cases: a null or empty text is the end token alone; repeated rows are packed once
 each; columns other than doc_id and text are not read.
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +37,9 @@ from inkdex.llm.word_bpe import word_tokenizer
 from inkdex.sources.storage import fresh_dir
 
 WINDOW = 2048
-SHARD = 4096
-QUERY_TERMS = 32
+SHARD = 8192
+DIMENSIONS = 64
+SAMPLE = 50_000  # documents from which the order is learned
 END_ID = 1
 K1, B = 1.2, 0.75
 
@@ -91,6 +96,79 @@ def document_frequencies(tokenised: DataFrame, kind: str) -> tuple[np.ndarray, i
     return frequency, n, mean or 1.0
 
 
+def bm25(term: np.ndarray, count: np.ndarray, size: np.ndarray, doc_tokens: np.ndarray, idf: np.ndarray, mean: float) -> np.ndarray:
+    """The weight of every term of documents that have ``size`` terms each."""
+    norm = np.repeat(K1 * (1 - B + B * doc_tokens / mean), size)
+    return (idf[term] * count * (K1 + 1) / (count + norm)).astype(np.float32)
+
+
+@lru_cache(maxsize=1)
+def _projection(terms: int) -> np.ndarray:
+    return np.random.default_rng(0).standard_normal((terms, DIMENSIONS), np.float32)
+
+
+class Order:
+    """Places documents on a line so that similar ones lie near each other."""
+
+    def __init__(self, points: np.ndarray, parts: int):
+        self.depth = max(0, min(int(parts).bit_length() + 1, int(len(points) / DIMENSIONS).bit_length() - 1))
+        self.direction = np.zeros((2 << self.depth, DIMENSIONS), np.float32)
+        self.middle = np.zeros(2 << self.depth, np.float32)
+        self._halve(points, 1)
+
+    def _halve(self, points: np.ndarray, node: int) -> None:
+        if len(points) < 2 or node >= len(self.middle):
+            return
+        away = points - points.mean(0)
+        self.direction[node] = np.linalg.eigh(away.T @ away)[1][:, -1]
+        along = points @ self.direction[node]
+        self.middle[node] = np.median(along)
+        self._halve(points[along < self.middle[node]], 2 * node)
+        self._halve(points[along >= self.middle[node]], 2 * node + 1)
+
+    def place(self, points: np.ndarray) -> np.ndarray:
+        """The part of each point, and as a fraction its place within the part."""
+        node = np.ones(len(points), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + (np.einsum("ij,ij->i", points, self.direction[node]) >= self.middle[node])
+        along = np.einsum("ij,ij->i", points, self.direction[node]) - self.middle[node]
+        return node + 0.5 + np.arctan(along.astype(float)) / 4
+
+
+def gathered(tokenised: DataFrame, kind: str, idf: np.ndarray, n: int, mean: float, shard: int = SHARD) -> DataFrame:
+    """The rows shuffled so that similar documents are neighbours, about a shard in each partition."""
+    if n <= shard:
+        return tokenised.coalesce(1)
+    def points(batch: pa.RecordBatch) -> np.ndarray:
+        terms = [np.frombuffer(x, kind) for x in batch.column("terms").to_pylist()]
+        size = np.array([len(t) for t in terms])
+        term = np.concatenate(terms).astype(np.int64)
+        count = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint8).astype(np.float32)
+        weight = bm25(term, count, size, batch.column("doc_tokens").to_numpy(), idf, mean)
+        end = np.cumsum(size).tolist()
+        project = _projection(len(idf))
+        out = np.stack([weight[a:b] @ project[term[a:b]] for a, b in zip([0, *end], end)])
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in points(batch)], pa.binary())], ["point"])
+
+    some = tokenised.sample(min(1.0, SAMPLE / n), seed=0).mapInArrow(sketch, "point binary").toArrow()["point"].to_pylist()
+    parts = -(-5 * n // (4 * shard))  # ranges are cut by a sample, so most stay within a shard
+    order = Order(np.frombuffer(b"".join(some), np.float32).reshape(-1, DIMENSIONS), parts)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(order.place(points(batch)), pa.float64())],
+                                                 [*batch.schema.names, "place"])
+
+    return (tokenised.mapInArrow(placed, TOKENISED + ", place double").withColumn("row", F.monotonically_increasing_id())
+            .repartitionByRange(parts, "place", "row").sortWithinPartitions("place", "row").drop("place", "row"))
+
+
 class Shard:
     """A BM25 inverted index over the rests of up to ``SHARD`` documents."""
 
@@ -98,20 +176,15 @@ class Shard:
                  idf: np.ndarray, mean: float):
         size = np.array([len(t) for t in terms])
         term, count = np.concatenate(terms).astype(np.int64), np.concatenate(counts).astype(np.float32)
-        norm = np.repeat(K1 * (1 - B + B * doc_tokens / mean), size)
-        weight = (idf[term] * count * (K1 + 1) / (count + norm)).astype(np.float32)
+        weight = bm25(term, count, size, doc_tokens, idf, mean)
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = np.repeat(np.arange(len(size)), size)[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        begin = np.append(0, np.cumsum(size))
-        self.query = []
-        for a, b in zip(begin.tolist(), begin[1:].tolist()):
-            top = np.argpartition(-weight[a:b], QUERY_TERMS)[:QUERY_TERMS] if b - a > QUERY_TERMS else slice(None)
-            self.query.append(term[a:b][top])
+        self.query = terms
         self.n = len(size)
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 of every document of the shard for the seed's query terms."""
+        """BM25 of every document of the shard for the seed's terms."""
         ranges = [slice(self.first[t], self.first[t + 1]) for t in self.query[seed].tolist()]
         return np.bincount(np.concatenate([self.doc[r] for r in ranges]),
                            np.concatenate([self.weight[r] for r in ranges]), minlength=self.n)
@@ -140,7 +213,7 @@ def fill_windows(shard: Shard, rest: np.ndarray, window: int) -> Iterator[list[i
         yield chosen
 
 
-def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID, shard_rows: int = SHARD) -> DataFrame:
     """Where every piece of every document lies: one row per piece.
 
     ``start`` is the number of the document's ids before the piece and ``offset`` the
@@ -182,14 +255,14 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
         sequence, held, count = TaskContext.get().partitionId() << 33, [], 0
         for batch in batches:
             while batch.num_rows:
-                part = batch.slice(0, SHARD - count)
+                part = batch.slice(0, shard_rows - count)
                 held.append(part)
                 count, batch = count + part.num_rows, batch.slice(part.num_rows)
-                if count == SHARD:
+                if count == shard_rows:
                     out, sequence = packed(pa.Table.from_batches(held), sequence)
                     held, count = [], 0
                     yield out
         if held:
             yield packed(pa.Table.from_batches(held), sequence)[0]
 
-    return tokenised.mapInArrow(run, PIECES)
+    return gathered(tokenised, kind, idf, n, mean, shard_rows).mapInArrow(run, PIECES)

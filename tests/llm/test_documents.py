@@ -170,6 +170,20 @@ def test_packing_prefers_neighbours():
     assert sorted(map(sorted, retrieval_packing.fill_windows(shard, np.array([32, 32, 32, 32]), 64))) == [[0, 2], [1, 3]]
 
 
+def test_packing_finds_neighbours_far_apart_in_the_input(spark):
+    draw = random.Random(6)
+    topics = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(6)] for _ in range(200)]
+    texts = [" ".join(draw.sample(topics[i % 200], k=6)) for i in range(1600)]
+    for shard_rows in (retrieval_packing.SHARD, 400):
+        rows = retrieval_packing.pack(documents(spark, texts, start=0).repartitionByRange(16, "doc_id"),
+                                      tokenizer("word_bpe_49k.json"), window=128, shard_rows=shard_rows).collect()
+        assert len({r.doc_id for r in rows}) == len(rows) == len(texts)
+        held = {}
+        for r in rows:
+            held.setdefault(r.sequence_id, []).append(r.doc_id % 200)
+        assert np.mean([len(set(topic)) <= len(topic) / 2 for topic in held.values()]) > 0.7
+
+
 def test_shards_only_grow_into_the_new_one(spark):
     docs = documents(spark, [*ODD, *map(str, range(3000))])
     few, more = ({r.doc_id: r for r in jump_shards.shard_documents(docs, n).collect()} for n in (5, 6))
