@@ -3,9 +3,9 @@
 The file is one of the ``tokenizers`` library: it drops white space, lower-cases, splits
 words into letters, digits and signs, and merges each part's bytes. White space never
 joins tokens, so a word's ids are worked out once and reused wherever it occurs; new
-words are merged many at once. The ids equal ``Tokenizer.encode(text,
-add_special_tokens=False).ids`` of the library, with the strings of special tokens taken
-as ordinary text.
+words are merged many at once. The file's added tokens, such as ``<|endoftext|>``, are found
+in the text as written and have ids of their own. The ids equal ``Tokenizer.encode(text,
+add_special_tokens=False).ids`` of the library with its default settings.
 """
 
 from __future__ import annotations
@@ -37,14 +37,16 @@ class WordTokenizer:
             spec = json.load(file)
         vocabulary = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.size = max(vocabulary.values()) + 1
+        self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
+        self.added_parts = regex.compile("|".join(map(regex.escape, self.added)) or r"(?!)")
+        self.size = max([*vocabulary.values(), *self.added.values()]) + 1
         self.merges = Merges([vocabulary[a] for a, _ in merges], [vocabulary[b] for _, b in merges],
                              list(range(len(merges))), [vocabulary[a + b] for a, b in merges])
         letters = _byte_letters()
         self.inner = np.array([vocabulary[x] for x in letters], np.int32)
         self.final = np.array([vocabulary[x + WORD_END] for x in letters], np.int32)
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.parts = regex.compile(pattern + r"|\n")
+        self.parts = regex.compile(pattern + r"|[\n\t]")
         self._clear()
         self.rows = WordRows(self._add, self._clear)
 
@@ -53,7 +55,10 @@ class WordTokenizer:
 
     def _add(self, new: list[bytes]) -> None:
         """Append the ids of new words."""
-        plain = unicodedata.normalize("NFC", b"\n".join(new).decode()).replace("Σ", "σ").lower()
+        text = b"\n".join(new).decode()
+        added = [self.added[x] for x in self.added_parts.findall(text)]
+        # Words have no white space, so a tab can stand for each added token.
+        plain = unicodedata.normalize("NFC", self.added_parts.sub("\t", text) if added else text).replace("Σ", "σ").lower()
         data = np.frombuffer(" ".join(self.parts.findall(plain)).encode() + b" ", np.uint8)
         gap = np.flatnonzero(data == 32)
         keep = data != 32
@@ -62,7 +67,9 @@ class WordTokenizer:
         data, final = data[keep], final[keep]
         symbols = np.where(final, self.final[data], self.inner[data])
         symbols[data == 10] = -2
+        symbols[data == 9] = -3
         out = self.merges.apply(symbols, np.append(0, np.flatnonzero(final) + 1)) if len(data) else symbols
+        out[out == -3] = added
         word = np.cumsum(out == -2)[out >= 0]
         ids = out[out >= 0]
         start = int(self.begin[self.count])

@@ -112,9 +112,8 @@ def test_similar_sets_share_a_block():
 def test_word_ids_equal_the_library():
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    library.encode_special_tokens = True
     own = word_bpe.WordTokenizer(tokenizer("word_bpe_49k.json"))
-    texts = [*ODD, "ΣΑΣ İx é it's 2024", prose(200, 1), "aaaa aaa aa"]
+    texts = [*ODD, "ΣΑΣ İx é it's 2024", prose(200, 1), "aaaa aaa aa", "a<|endoftext|>b<|startoftext|><|endoftext|>"]
     got = []
     for part in textarrays.chunks(pa.array(texts), size=50):
         ids, begin = own.encode(part)
