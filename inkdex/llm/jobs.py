@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkdex.llm import (exact_dedup, jump_shards, language_id, license_join, line_quality, merge_dropout, ngram_join,
-                        retrieval_packing, tag_paths, warc_chunks)
+                        periodic_runs, repeated_passages, retrieval_packing, tag_paths, token_alignment, warc_chunks)
 from inkdex.sources.storage import fresh_dir
 from inkdex.sources.tables import table
 
@@ -77,3 +78,28 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document."""
     return jump_shards.shard_documents(table(spark, folder, "documents"), SHARDS)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def repetitive_passages(documents: DataFrame) -> DataFrame:
+    """The most repetitive run of every document, with digests of all runs and of the text without them."""
+    found = periodic_runs.find_runs(documents)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    top = periodic_runs.most_repetitive(F.col("runs"))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that earlier ones have."""
+    left = repeated_passages.remove_repeats(table(spark, folder, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -23,7 +23,7 @@ from inkdex.llm.textarrays import Texts, WordRows, words
 WORD_END = "</w>"
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter by which byte-level vocabularies write each byte: printable ones stand
     for themselves, the others for code points from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -42,7 +42,7 @@ class WordTokenizer:
         self.size = max([*vocabulary.values(), *self.added.values()]) + 1
         self.merges = Merges([vocabulary[a] for a, _ in merges], [vocabulary[b] for _, b in merges],
                              list(range(len(merges))), [vocabulary[a + b] for a, b in merges])
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([vocabulary[x] for x in letters], np.int32)
         self.final = np.array([vocabulary[x + WORD_END] for x in letters], np.int32)
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
