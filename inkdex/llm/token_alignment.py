@@ -99,9 +99,9 @@ class Aligner:
         for ids, spelled in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
             for i, token in enumerate(spelled):
                 ids[token].append(i)
-        found = {(a, b) for a, t in enumerate(self.bytes_a) for k in range(len(t)) for b in ids_b.get(t[k:], ())}
-        found |= {(a, b) for b, t in enumerate(self.bytes_b) for k in range(len(t)) for a in ids_a.get(t[k:], ())}
-        self.pairs = np.sort(np.array([a << 32 | b for a, b in found]))
+        longer_a = (a << 32 | b for a, t in enumerate(self.bytes_a) for k in range(len(t)) for b in ids_b.get(t[k:], ()))
+        longer_b = (a << 32 | b for b, t in enumerate(self.bytes_b) for k in range(len(t)) for a in ids_a.get(t[k:], ()))
+        self.pairs = np.unique(np.fromiter(chain(longer_a, longer_b), np.int64))
 
     def tokens(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
         """The ids of A and of B for a space and each text, and whether they spell it.
@@ -173,7 +173,7 @@ class KnownWords:
         self.align = align
         self.names = [f"{i}{mark}" for i in range(max(len(align.size_a), len(align.size_b))) for mark in (",", "|", ";", "\n")]
         self._clear()
-        self.rows = WordRows(self._add, self._clear, limit=500_000)
+        self.rows = WordRows(self._add, self._clear, limit=250_000)
 
     def _clear(self) -> None:
         self.groups, self.held = [], 0
@@ -353,14 +353,13 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, part_bytes: int =
     np.maximum.at(highest, of_b, counts)
     best = counts == highest[of_b]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = batch.column("links")
-            first = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy()))
-            sums = [np.diff(np.append(0, np.cumsum(x[links.flatten().to_numpy()]))[first]) for x in (best, counts)]
-            size = pa.array(np.diff(first))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "n_a", "n_b")), size, size, *map(pa.array, sums), batch.column("groups")],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
-
-    return table.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    @F.arrow_udf("struct<n_best: long, count_sum: long>")
+    def worth(links: pa.Array) -> pa.Array:
+        first = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy()))
+        place = links.flatten().to_numpy()
+        return pa.StructArray.from_arrays([pa.array(np.diff(np.append(0, np.cumsum(x[place]))[first])) for x in (best, counts)],
+                                          ["n_best", "count_sum"])
+
+    size = F.size("links").cast("long")
+    return (table.withColumn("worth", worth("links"))
+            .select("doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), "worth.*", "groups"))
