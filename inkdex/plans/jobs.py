@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from inkdex.operators import approximate as approx
 from inkdex.operators import evaluation, history, indexing, maintenance, matching, ordered, search
-from inkdex.operators import timetravel, versions, worktree
+from inkdex.operators import merging, timetravel, versions, worktree
 from inkdex.sources.documents import documents_as_notes
 from inkdex.sources.revisions import RevisionLog
 from inkdex.sources.storage import (
@@ -371,6 +371,13 @@ def annotate_lines(spark, d):
     return history.annotate_lines(_log(spark, d))
 
 
+def merge_copies(base: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """Merge two copies of notebooks; both texts of each conflicting note are saved beside the result."""
+    merged = save_table(merging.merge_copies(base, a, b), "merged-copies")
+    conflicts = merged.filter("outcome = 'conflict'").select("notebook_id", "path", "a_body", "b_body")
+    return _with_report(merged.drop("a_body", "b_body"), conflicts, "merge-copies")
+
+
 def ingest_version_log(spark, d):
     clean, quarantine = history.ingest_version_log(_log(spark, d), table(spark, d, "commits"))
     out = fresh_dir(spark, "clean-log")
@@ -511,3 +518,10 @@ def stream_search_log(spark, d):
     searches, clauses = _logged_clauses(spark, d)
     return streams.stream_search_log(spark, table_path(d, "searches"), _log(spark, d), clauses,
                                      f"{root}/out", f"{root}/checkpoint", _kinds(spark, d))
+
+
+def stream_search_alerts(spark, d):
+    root = fresh_dir(spark, "alerts")
+    searches, clauses = _logged_clauses(spark, d)
+    return streams.stream_search_alerts(spark, table_path(d, "note_versions"), searches, clauses,
+                                        f"{root}/out", f"{root}/checkpoint", _kinds(spark, d))
