@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkdex.functions.text import DEFAULT_FIELD, KEY_FIELD, TEXT_FIELDS
+from inkdex.functions.text import DEFAULT_FIELD, KEY_FIELD, TEXT_FIELDS, idf
 from inkdex.operators.indexing import Index
 from inkdex.operators.search import analyse_literal, analyse_literals, literal_hits
 
@@ -96,6 +96,13 @@ def match_path(ix: Index, key: str) -> DataFrame:
     return _run(ix, [(0, "should", KEY_FIELD, key, 1.0)], [])
 
 
+def path_hits(notes: DataFrame, key: str) -> DataFrame:
+    """Like :func:`match_path`, from the live notes alone, without an index."""
+    counts = notes.groupBy("notebook_id").agg(F.count(F.lit(1)).alias("n_docs"))
+    found = notes.filter(F.col("path") == key).select("notebook_id", "path")
+    return found.join(counts, "notebook_id").select("notebook_id", "path", idf(F.col("n_docs"), F.lit(1)).alias("score"))
+
+
 def match_range(ix: Index, field: str = DEFAULT_FIELD, lo: str | None = None,
                 hi: str | None = None, include_lo: bool = True, include_hi: bool = True,
                 field_kinds: DataFrame | None = None) -> DataFrame:

@@ -70,6 +70,11 @@ def _latest_index(spark, d) -> indexing.Index:
     return index_notes(_latest_notes(spark, d), fresh_dir(spark, "latest-index"))
 
 
+def _latest_tables(spark, d) -> indexing.Index:
+    """The latest snapshot's index tables, none of them worked out before it is read."""
+    return indexing.build_index(_latest_notes(spark, d))
+
+
 def _kinds(spark, d) -> DataFrame:
     return table(spark, d, "field_specs").select("field", "kind")
 
@@ -132,7 +137,7 @@ def term_stats(spark, d):
 
 
 def field_stats(spark, d):
-    return _latest_index(spark, d).field_stats
+    return _latest_tables(spark, d).field_stats
 
 
 def over_long_tokens(spark, d):
@@ -166,7 +171,7 @@ def match_field(spark, d, field: str = "title", text: str = "bo"):
 
 
 def match_path(spark, d, key: str = "inbox.md"):
-    return matching.match_path(_latest_index(spark, d), key)
+    return matching.path_hits(_latest_notes(spark, d), key)
 
 
 def match_range(spark, d, field: str = "body", lo: str | None = "fenek", hi: str | None = "fenel",
@@ -176,7 +181,7 @@ def match_range(spark, d, field: str = "body", lo: str | None = "fenek", hi: str
 
 
 def match_all(spark, d):
-    return matching.match_all(_latest_index(spark, d))
+    return matching.match_all(_latest_tables(spark, d))
 
 
 def _two(spark, d):
@@ -227,7 +232,9 @@ def snippets(spark, d):
 
 def search_notebook(spark, d, notebook_id: int = DEFAULT_NOTEBOOK, should=DEFAULT_SHOULD,
                     must=DEFAULT_MUST, must_not=DEFAULT_MUST_NOT, k: int = 10):
-    ix = _latest_index(spark, d)
+    # Only the notebook searched is indexed.
+    log = _log(spark, d).filter(F.col("notebook_id") == notebook_id)
+    ix = index_notes(versions.snapshot(log).select(*indexing.NOTE_COLUMNS), fresh_dir(spark, "notebook-index"))
     return search.search(ix, should=should, must=must, must_not=must_not,
                          notebook_id=notebook_id, k=k)
 

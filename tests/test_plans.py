@@ -33,6 +33,16 @@ def test_term_filter_reaches_postings_scan(ix):
     assert "PythonUDF" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_lookups_without_an_index(spark, data_dir, ix):
+    from inkdex.operators.matching import match_path, path_hits
+    from inkdex.plans import jobs
+    folder = f"{data_dir}/sf0.001"
+    for df in (jobs.match_path(spark, folder), jobs.match_all(spark, folder)):
+        assert "Generate" not in plan(df)  # no text is cut into words
+    key = ix.notes.first()["path"]
+    assert path_hits(ix.notes, key).collect() == match_path(ix, key).select("notebook_id", "path", "score").collect()
+
+
 def test_top_k_limits_before_the_shuffle(ix):
     p = plan(top_k(ix.postings.select("notebook_id", "path", F.col("tf").cast("double").alias("score")),
                    10, "notebook_id"))
