@@ -17,10 +17,11 @@ The join finds every link. It compares *parity sketches*:
 * Candidates are verified on the whole texts.
 
 How it scales: equal shingle sets count as one node, and each task sends a node's blocks
-once, so exact copies cost next to nothing. In a family of near copies, members are first
-compared with the member that shares most blocks. Only members that are still apart are
-then compared with others, behind a sketch filter, so pairs inside a family are never
-written out.
+once, so exact copies cost next to nothing. Families of near copies grow by comparing one
+member of each family with the most central member of their block, again and again until
+no new link appears. Only members that are still apart are then compared with others, on
+their rarer blocks and behind a sketch filter. So neither pairs inside a family nor pairs that
+merely share a passage are written out.
 
 Defined cases: a null or empty text, or one without words, has no shingles and links with
 nothing; a text of fewer words than a shingle is one shingle; repeated rows link with each
@@ -142,24 +143,29 @@ def strong_blocks(shingle_set: np.ndarray, percent: int) -> int:
 
 
 def block_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(block, node): the fingerprints of each node's blocks, once per node and task."""
+    """(block, node, own): the fingerprints of each node's blocks, once per node and task.
+
+    ``own`` blocks are those of the band that serves pairs in which the node is the larger set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for texts in chunks(batch.column("text")):
-                prints, nodes = [], []
+                prints, nodes, first = [], [], []
                 for own in shingle_sets(texts, size):
                     if len(own) and (node := node_of(own)) not in seen:
                         seen.add(node)
-                        for part in blocks(own, percent):
+                        for k, part in enumerate(blocks(own, percent)):
                             prints.append(part)
                             nodes.append(np.full(len(part), node))
+                            first.append(np.full(len(part), k == 0))
                 if prints:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(prints).view(np.int64)),
-                                                      pa.array(np.concatenate(nodes))], ["block", "node"])
+                                                      pa.array(np.concatenate(nodes)), pa.array(np.concatenate(first))],
+                                                     ["block", "node", "own"])
 
-    return docs.select("text").mapInArrow(run, "block long, node long")
+    return docs.select("text").mapInArrow(run, "block long, node long, own boolean")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -188,42 +194,50 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shared = saved(block_table(docs, size, percent)
                    .select("*", F.min("node").over(by_block).alias("least"), F.max("node").over(by_block).alias("most"),
                            F.count("*").over(by_block).alias("n"))
-                   .filter("least < most").select("block", "node", "n"), "shared-blocks")
+                   .filter("least < most").select("block", "node", "own", "n"), "shared-blocks")
     nodes = documents.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "strong", *SKETCH)])
     needed = shared.select("node").distinct().join(nodes, "node")
     texts = saved(needed.select("node", F.col("doc_id").alias("owner"))
                   .join(docs.select("doc_id", "text"), F.col("owner").eqNullSafe(F.col("doc_id"))).select("node", "text"), "texts")
 
-    # First the member of each block that shares most blocks, against the others.
-    centre = shared.groupBy("node").agg(F.sum("n").alias("score"))
-    hubs = (shared.join(centre, "node").groupBy("block").agg(F.max(F.struct("score", "node"))["node"].alias("hub")))
     sketches = saved(needed.drop("doc_id"), "sketches")
     x, y = sketches.alias("x"), sketches.alias("y")
     differing = reduce(lambda p, q: p + q, [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH])
     apart_at_most = (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent) / (100 + percent)
-    first = (shared.join(hubs, "block").filter("node <> hub")
-             .groupBy(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).count().filter("count > 1")
-             .join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-             .filter(differing <= apart_at_most).select("a", "b"))
-    links = saved(verified(first, texts, size, percent), "links")
-    families = connected_components(links)
-
-    # Then members of one block that are still apart.
-    family = (shared.join(families, "node", "left")
-              .select("block", "node", F.coalesce("component", "node").alias("family")))
-    apart = family.groupBy("block").agg(F.min("family").alias("f"), F.max("family").alias("g")).filter("f < g").select("block")
-    members = saved(family.join(apart, "block").join(sketches, "node"), "apart")
-    x, y = members.alias("x"), members.alias("y")
-    larger = F.when(F.col("x.n_shingles") >= F.col("y.n_shingles"), F.col("x.strong")).otherwise(F.col("y.strong"))
-    second = (x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.family") < F.col("y.family"))
-                     & (differing <= apart_at_most))
-              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-              .agg(F.count("*").alias("same"), F.first(larger - F.floor(apart_at_most)).alias("least"))
-              .filter("same >= least").select("a", "b"))
-    more = saved(verified(second, texts, size, percent), "links")
-    if not more.isEmpty():
-        families = connected_components(links.union(more))
+
+    # Families grow by comparing one member of each with the most central member of their block.
+    centre = shared.groupBy("node").agg(F.sum("n").alias("score"))
+    apart = saved(shared.join(centre, "node").withColumn("family", F.col("node")), "apart")
+    links = None
+    while True:
+        member = apart.groupBy("block", "family").agg(F.max(F.struct("score", "node")).alias("top"))
+        hubs = member.groupBy("block").agg(F.max(F.struct("top", "family")).alias("hub"))
+        pairs = (member.join(hubs, "block").filter(F.col("family") != F.col("hub.family"))
+                 .groupBy(F.least("top.node", "hub.top.node").alias("a"), F.greatest("top.node", "hub.top.node").alias("b"))
+                 .count().filter("count > 1")
+                 .join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+                 .filter(differing <= apart_at_most).select("a", "b"))
+        found = saved(verified(pairs, texts, size, percent), "links")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        families = connected_components(links)
+        named = apart.drop("family").join(families, "node", "left").withColumn("family", F.coalesce("component", "node"))
+        open_blocks = named.groupBy("block").agg(F.min("family").alias("f"), F.max("family").alias("g")).filter("f < g")
+        apart = saved(named.drop("component").join(open_blocks.select("block"), "block"), "apart")
+
+    # Then all members of one block that are still apart. The larger set of a similar pair shares ``agree`` or more
+    # of its own blocks, so it shares one besides the ``agree - 1`` that most sets have, such as those of a passage.
+    members = saved(apart.join(sketches, "node"), "apart")
+    agree = F.col("strong") - F.floor(2 * F.col("n_shingles") * (100 - percent) / (100 + percent))
+    commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "block"))
+    x, y = members.filter("own").withColumn("place", commonest).filter(F.col("place") >= agree).alias("x"), members.alias("y")
+    second = (x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.family") != F.col("y.family"))
+                     & (F.struct("x.n_shingles", "x.node") > F.struct("y.n_shingles", "y.node")) & (differing <= apart_at_most))
+              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    found = saved(verified(second, texts, size, percent), "links")
+    families = connected_components(found if links is None else links.union(found))
 
     placed = (nodes.select("node", "doc_id").join(families, "node", "left")
               .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
