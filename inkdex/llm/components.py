@@ -8,11 +8,25 @@ from pyspark.sql import functions as F
 from inkdex.sources.storage import fresh_dir
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back, so it is worked out once."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` to the shared scratch folder and read it back, so it is worked out once.
+
+    The shuffle files behind it are deleted once it is written.
+    """
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
