@@ -13,8 +13,7 @@ weighted terms are projected to ``DIMENSIONS`` numbers, a sample of these is hal
 and again along its widest direction, and documents are shuffled once in the order of the
 resulting parts. Shards are runs of up to ``SHARD`` rows in that order, equal documents are
 dealt by their place in the input, and so a task holds few shards whatever the data's skew.
-A corpus of one shard is searched exactly; in a larger one, neighbours that the order puts
-into another shard are not seen.
+Neighbours that the order puts into another shard are not seen.
 
 Defined cases: a null or empty text is the end token alone; repeated rows are packed once
 each; columns other than doc_id and text are not read.
@@ -40,6 +39,8 @@ WINDOW = 2048
 SHARD = 8192
 DIMENSIONS = 64
 SAMPLE = 50_000  # documents from which the order is learned
+COMMON = 32  # terms in more than one in so many documents of a shard are common
+SEEDS = 64  # scored at once
 END_ID = 1
 K1, B = 1.2, 0.75
 
@@ -62,7 +63,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id:
                     sizes.append(len(own))
                     sums.append(np.array([zlib.crc32(own[k:k + window]) for k in range(0, len(own), window)], "<u4").tobytes())
                     terms.append(term.tobytes() if tokenizer.size > 1 << 16 else term.astype("<u2").tobytes())
-                    counts.append(np.minimum(count, 255).astype(np.uint8).tobytes())
+                    counts.append(count.astype("<u4").tobytes())
                 rows = batch.column("doc_id")[texts.row:texts.row + len(sizes)].cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [rows, pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (sums, terms, counts))],
@@ -137,13 +138,11 @@ class Order:
 
 def gathered(tokenised: DataFrame, kind: str, idf: np.ndarray, n: int, mean: float, shard: int = SHARD) -> DataFrame:
     """The rows shuffled so that similar documents are neighbours, about a shard in each partition."""
-    if n <= shard:
-        return tokenised.coalesce(1)
     def points(batch: pa.RecordBatch) -> np.ndarray:
         terms = [np.frombuffer(x, kind) for x in batch.column("terms").to_pylist()]
         size = np.array([len(t) for t in terms])
         term = np.concatenate(terms).astype(np.int64)
-        count = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint8).astype(np.float32)
+        count = np.frombuffer(b"".join(batch.column("counts").to_pylist()), "<u4").astype(np.float32)
         weight = bm25(term, count, size, batch.column("doc_tokens").to_numpy(), idf, mean)
         end = np.cumsum(size).tolist()
         project = _projection(len(idf))
@@ -155,8 +154,8 @@ def gathered(tokenised: DataFrame, kind: str, idf: np.ndarray, n: int, mean: flo
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in points(batch)], pa.binary())], ["point"])
 
-    some = tokenised.sample(min(1.0, SAMPLE / n), seed=0).mapInArrow(sketch, "point binary").toArrow()["point"].to_pylist()
-    parts = -(-5 * n // (4 * shard))  # ranges are cut by a sample, so most stay within a shard
+    some = tokenised.sample(min(1.0, SAMPLE / max(1, n)), seed=0).mapInArrow(sketch, "point binary").toArrow()["point"].to_pylist()
+    parts = max(1, -(-5 * n // (4 * shard)))  # ranges are cut by a sample, so most stay within a shard
     order = Order(np.frombuffer(b"".join(some), np.float32).reshape(-1, DIMENSIONS), parts)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,29 +176,53 @@ class Shard:
         size = np.array([len(t) for t in terms])
         term, count = np.concatenate(terms).astype(np.int64), np.concatenate(counts).astype(np.float32)
         weight = bm25(term, count, size, doc_tokens, idf, mean)
+        self.n = len(size)
+        doc = np.repeat(np.arange(self.n), size)
+        # Few terms make up nearly all postings. Their weights form a matrix, which scores many seeds at once.
+        common = np.flatnonzero(np.bincount(term, minlength=len(idf)) * COMMON > self.n)
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        of = self.column[term]
+        self.matrix = np.zeros((len(common), self.n), np.float32)
+        self.matrix[of[of >= 0], doc[of >= 0]] = weight[of >= 0]
+        term, doc, weight = term[of < 0], doc[of < 0], weight[of < 0]
         order = np.argsort(term, kind="stable")
-        self.doc, self.weight = np.repeat(np.arange(len(size)), size)[order], weight[order]
+        self.doc, self.weight = doc[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
         self.query = terms
-        self.n = len(size)
 
-    def scores(self, seed: int) -> np.ndarray:
-        """BM25 of every document of the shard for the seed's terms."""
-        ranges = [slice(self.first[t], self.first[t + 1]) for t in self.query[seed].tolist()]
-        return np.bincount(np.concatenate([self.doc[r] for r in ranges]),
-                           np.concatenate([self.weight[r] for r in ranges]), minlength=self.n)
+    def scores(self, seeds: list[int]) -> np.ndarray:
+        """BM25 of every document of the shard (columns) for the terms of each seed (rows)."""
+        asked = np.zeros((len(seeds), len(self.matrix)), np.float32)
+        rare = []
+        for k, seed in enumerate(seeds):
+            column = self.column[self.query[seed]]
+            asked[k, column[column >= 0]] = 1
+            rare.append(self.query[seed][column < 0])
+        out = asked @ self.matrix
+        for k, terms in enumerate(rare):
+            ranges = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms.astype(np.int64) + 1].tolist())]
+            if ranges:
+                out[k] += np.bincount(np.concatenate([self.doc[r] for r in ranges]),
+                                      np.concatenate([self.weight[r] for r in ranges]), minlength=self.n)
+        return out
 
 
 def fill_windows(shard: Shard, rest: np.ndarray, window: int) -> Iterator[list[int]]:
     """Group the rests (0: none) into windows, each a seed followed by its neighbours."""
     free = np.where(rest > 0, rest, window + 1)  # used ones never fit
-    for seed in np.argsort(-rest, kind="stable").tolist():
+    order, scored = np.argsort(-rest, kind="stable"), {}
+    for place, seed in enumerate(order.tolist()):
         if free[seed] > window:
             continue
+        if seed not in scored:
+            ahead = order[place:]
+            ahead = ahead[free[ahead] <= window][:SEEDS].tolist()
+            scored = dict(zip(ahead, shard.scores(ahead)))
         chosen, room = [seed], window - int(rest[seed])
         free[seed] = window + 1
         fits = np.flatnonzero(free <= room)
-        score = shard.scores(seed)[fits] if len(fits) else fits
+        score = scored[seed][fits]
         while len(fits):
             best = int(np.argmax(score))
             if score[best] <= 0:
@@ -232,7 +255,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
         own = [np.frombuffer(x, "<u4") for x in rows["checksums"].to_pylist()]
         full, rest = tokens // window, tokens % window
         shard = Shard([np.frombuffer(x, kind) for x in rows["terms"].to_pylist()],
-                      [np.frombuffer(x, np.uint8) for x in rows["counts"].to_pylist()], tokens, idf, mean)
+                      [np.frombuffer(x, "<u4") for x in rows["counts"].to_pylist()], tokens, idf, mean)
         out = []  # document, start, length, sequence, offset
         doc = np.repeat(np.arange(len(tokens)), full)
         piece = np.arange(len(doc)) - np.repeat(np.cumsum(full) - full, full)

@@ -135,6 +135,23 @@ def test_merge_dropout_round_trip(spark):
     assert all(r.lossless for r in merge_dropout.round_trip(docs, model, 0.3).collect())
 
 
+def test_merge_dropout_keeps_the_sign_for_spaces(spark):
+    docs = documents(spark, ["▁", "a▁b ▁ c", " ▁▁ ", None, ""])
+    for dropout in (0, 0.5):
+        assert all(r.lossless for r in merge_dropout.round_trip(docs, tokenizer("piece_bpe_32k.model"), dropout).collect())
+
+
+def test_dropout_leaves_out_single_merges():
+    """Every candidate is drawn for itself: with a rule instead of a hash, the result is that of merging by hand."""
+    from inkdex.llm.merging import Merges
+    merges = Merges([1, 2, 4], [2, 3, 3], [0, 1, 2], [4, 5, 6])  # 1 2 -> 4, 2 3 -> 5, 4 3 -> 6
+    text = np.array([1, 2, 3, 1, 2, 3])
+    left_out = lambda *some: lambda place, rank: np.array([(p, r) in some for p, r in zip(place.tolist(), rank.tolist())], bool)
+    first = np.array([0, 3, 6])
+    assert merges.apply(text, first, left_out()).tolist() == [6, -1, -1, 6, -1, -1]
+    assert merges.apply(text, first, left_out((0, 0), (3, 2))).tolist() == [1, 5, -1, 4, -1, 3]
+
+
 def test_packing_places_every_id_once(spark):
     path, window = tokenizer("word_bpe_49k.json"), 64
     texts = [*ODD, *[prose(n % 90, n) for n in range(120)], "one", "one"]
@@ -163,6 +180,21 @@ def test_packing_places_every_id_once(spark):
     assert retrieval_packing.pack(documents(spark, texts).limit(0), path).count() == 0
 
 
+def test_shard_scores_equal_plain_bm25():
+    draw = np.random.default_rng(8)
+    n, idf = 200, draw.random(900).astype(np.float32)
+    terms = [np.unique(np.append(draw.integers(0, 30, 12), draw.integers(30, 900, 20))) for _ in range(n)]
+    counts = [draw.integers(1, 400, len(t)) for t in terms]
+    tokens = np.array([int(c.sum()) for c in counts])
+    shard = retrieval_packing.Shard(terms, counts, tokens, idf, 900.0)
+    assert 10 < len(shard.matrix) < 200
+    weight = lambda t, c, size: idf[t] * c * 2.2 / (c + 1.2 * (0.25 + 0.75 * size / 900))
+    got = shard.scores([3, 50])
+    for row, seed in zip(got, (3, 50)):
+        want = [sum(weight(t, c, size) for t, c in zip(own, count) if t in terms[seed]) for own, count, size in zip(terms, counts, tokens)]
+        assert np.allclose(row, want, rtol=1e-4)
+
+
 def test_packing_prefers_neighbours():
     terms = [np.array(t) for t in ([1, 2, 3], [7, 8, 9], [1, 2, 4], [7, 8, 5])]
     shard = retrieval_packing.Shard(terms, [np.ones(3, int)] * 4, np.full(4, 3), np.ones(10, np.float32), 3.0)
