@@ -8,9 +8,9 @@ document's key, the place in the text and the piece that would be made: the same
 always gives the same pieces, on any cluster and after any retry.
 
 Defined cases: a null text has null ids and decodes to null; an empty text has no ids;
-characters outside the vocabulary become their UTF-8 bytes. With ``dropout=0`` the ids
-are those of the SentencePiece library, except that runs of three or more spaces may be
-cut into other space pieces. Every input column is kept; ``ids`` is replaced if present.
+characters outside the vocabulary become their UTF-8 bytes, and so does U+2581, which the
+vocabulary uses for spaces. With ``dropout=0`` the ids are otherwise those of the SentencePiece
+library, except that runs of three or more spaces may be cut into other space pieces. Every input column is kept; ``ids`` is replaced if present.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from inkdex.llm.merging import Merges
 from inkdex.llm.textarrays import chunks, mix
 
 SPACE = "▁"
+SLICE = 1 << 18  # ids decoded at a time
 
 
 class PieceModel:
@@ -50,6 +52,8 @@ class PieceModel:
         for piece, i in normal.items():
             if len(piece) == 1:
                 self.single[ord(piece)] = i
+        # The vocabulary writes a space as SPACE; that character itself becomes bytes.
+        self.single[ord(" ")], self.single[ord(SPACE)] = self.single[ord(SPACE)], -2
         self.first_byte = next(i for i, p in enumerate(model.pieces) if p.type == p.BYTE)
         self.spelled = [p.piece.replace(SPACE, " ").encode() if p.type == p.NORMAL else b"" for p in model.pieces]
         for b in range(256):
@@ -57,10 +61,10 @@ class PieceModel:
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin (with the end)."""
-        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        marked = [" " + t if t else "" for t in texts]
         letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
         begin = np.concatenate(([0], np.cumsum([len(t) for t in marked])))
-        pieces, gap = self.single[letters], letters == ord(SPACE)
+        pieces, gap = self.single[letters], letters == ord(" ")
         starts = gap.copy()
         starts[1:] &= ~gap[:-1]
         starts[begin[:-1][np.diff(begin) > 0]] = True
@@ -85,8 +89,18 @@ class PieceModel:
             ids[end[at] - len(b):end[at]] = [self.first_byte + x for x in b]
         return ids, np.concatenate(([0], end))[begin]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.spelled.__getitem__, ids)).decode()[1:]
+    def decode(self, lists: pa.ListArray) -> Iterator[pa.Array]:
+        """The texts of lists of ids, for about ``SLICE`` ids at a time."""
+        first = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+        row = 0
+        while row < len(lists):
+            stop = max(row + 1, int(np.searchsorted(first, first[row] + SLICE, "right")) - 1)
+            part = lists[row:stop]
+            words = list(map(self.spelled.__getitem__, part.flatten().to_numpy()))
+            edge = (first[row:stop + 1] - first[row]).tolist()
+            yield pa.array([b"".join(words[a:b])[1:] if ok else None for a, b, ok in zip(edge, edge[1:], part.is_valid().to_pylist())],
+                           pa.binary()).cast(pa.string())
+            row = stop
 
 
 @lru_cache(maxsize=2)
@@ -127,8 +141,11 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids", out: str = "de
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_path)
         for batch in batches:
-            texts = pa.array([None if x is None else model.decode(x) for x in batch.column(ids).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), texts], [*rest, out])
+            row = 0
+            for texts in model.decode(batch.column(ids)):
+                part = batch.slice(row, len(texts))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), texts], [*rest, out])
+                row += len(texts)
 
     return encoded.select(*rest).mapInArrow(run, schema)
 
