@@ -41,7 +41,8 @@ from inkdex.llm.textarrays import Texts, chunks, hashes, mix
 LENGTH = 50
 GRAM = 16
 PLACE_BITS = 21  # of a place in a shard
-SHARD = 3 << 19
+SHARD = 1 << 19
+CHUNK = 1 << 18  # bytes of text cut at a time, few enough for a processor's cache
 BUCKET = 48 << 20
 SECTION = 64 << 20  # bytes of strips that a task gathers before sending them
 SPAN = "doc_id long, begin int, size int, check long"
@@ -114,7 +115,7 @@ def send_strips(docs: DataFrame, buckets: int, length: int) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
-            for texts in chunks(batch.column("text")):
+            for texts in chunks(batch.column("text"), CHUNK):
                 found = cut_strips(texts, length)
                 if not len(found.start):
                     continue
