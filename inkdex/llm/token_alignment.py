@@ -353,13 +353,11 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, part_bytes: int =
     np.maximum.at(highest, of_b, counts)
     best = counts == highest[of_b]
 
-    @F.arrow_udf("struct<n_best: long, count_sum: long>")
-    def worth(links: pa.Array) -> pa.Array:
-        first = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy()))
-        place = links.flatten().to_numpy()
-        return pa.StructArray.from_arrays([pa.array(np.diff(np.append(0, np.cumsum(x[place]))[first])) for x in (best, counts)],
-                                          ["n_best", "count_sum"])
+    def total(values: np.ndarray) -> Column:
+        """Add up ``values`` over the links. Spark folds the list of them into one constant."""
+        listed = F.split(F.lit(",".join(map(str, values.astype(np.int64).tolist()))), ",").cast("array<long>")
+        return F.aggregate("links", F.lit(0).cast("long"), lambda sum, link: sum + F.get(listed, link))
 
     size = F.size("links").cast("long")
-    return (table.withColumn("worth", worth("links"))
-            .select("doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), "worth.*", "groups"))
+    return table.select("doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"),
+                        total(best).alias("n_best"), total(counts).alias("count_sum"), "groups")
