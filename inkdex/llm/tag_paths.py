@@ -3,17 +3,21 @@
 A page is read as blocks of text (paragraphs, headings, list items), each at the end of a
 path of tags from the root. Blocks of one path usually play one role, so length, punctuation
 and link text are added up per path. The two ratios, text per block and punctuation per
-block, are fused into one score per path. The smallest element around all paths that score
-well against the page as a whole is the content, with its lists, captions and other short
-blocks; outside it, paths are kept whose score, smoothed over neighbouring blocks, is fair.
+block, are fused into one score per path; a path inside an element that the page marks as
+its article counts ``MARKED`` times. The smallest element around all paths that score well
+against the page as a whole is the content, with its lists, captions and other short
+blocks. If that element lies in a marked article, all of this article is. Outside, paths
+are kept whose score, smoothed over neighbouring blocks, is fair. Lists of links are left
+out, but for those of a marked article, such as its sources.
 
 Before that, parts that say themselves what they are get left out: menus, page headers,
 footers, sidebars, forms, adverts, notices and comments, by tag or by class, id and role.
 Names also sit on wrappers of the whole layout, and some sites put every page in a form, so
-an element left out for its names or as a form stays if it holds the page's article or most
-of its text. If a page marks its article, that is the content instead.
+an element left out for its names or as a form stays if it holds the page's marked article
+or, where none is marked, most of its text.
 
-Pages are read one by one in Arrow batches without a shuffle. Defined cases: a null or
+Pages are read one by one in Arrow batches without a shuffle; time and memory grow in
+proportion to a page, however deep its elements lie. Defined cases: a null or
 empty html, or a page without text, gives an empty text; unclosed and misplaced tags are
 closed as browsers do in the common cases; repeated rows are read alike; columns other
 than page_id, url and html are not read.
@@ -22,6 +26,7 @@ than page_id, url and html are not read.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -30,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 CONTENT_SCORE = 0.25  # of the page's mean, weighted by length
+MARKED = 8  # times the score of a like path outside the marked article
 MOST = 0.5  # of the page's text; an element with more is no mere side part
 MOST_TALK = 0.9  # the same for comments, which often are longer than their article
 
@@ -58,7 +64,7 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
 
 
 class Block(NamedTuple):
-    path: str
+    path: int
     text: str
     link_chars: int
     in_article: bool
@@ -67,12 +73,13 @@ class Block(NamedTuple):
 
 class Element(NamedTuple):
     tag: str
-    path: str
+    path: int  # number of the path of tags from the root, inline ones left out
     up: int  # the parent's number
     clutter: bool
     share: float  # clutter unless it holds more than this share of the page's text; 0: no clutter
     in_talk: bool
     in_article: bool
+    linked: bool  # in a link
 
 
 class Piece(NamedTuple):
@@ -107,8 +114,11 @@ def _clutter(tag: str, attributes: str, parent: Element) -> tuple[bool, float]:
 
 def _read(html: str) -> tuple[list[Element], list[list[Piece]]]:
     """All elements, parents first, and the pieces of each block in order."""
-    elements = [Element("", "", 0, False, 0, False, False)]
-    stack, blocks = [0], []
+    elements = [Element("", 0, 0, False, 0, False, False, False)]
+    stack, outer = [0], [0]  # open elements; for each the place in the stack of the innermost one that is not inline
+    still_open: Counter[str] = Counter()
+    paths: dict[tuple[int, str], int] = {}
+    blocks: list[list[Piece]] = []
     held: list[Piece] = []
     at = 0
 
@@ -118,10 +128,14 @@ def _read(html: str) -> tuple[list[Element], list[list[Piece]]]:
             blocks.append(held)
             held = []
 
+    def close(k: int) -> None:
+        still_open.subtract(elements[e].tag for e in stack[k:])
+        del stack[k:], outer[k:]
+
     while True:
         found = _TAG.search(html, at)
         if not elements[stack[-1]].clutter and (text := html[at:found.start() if found else len(html)]):
-            held.append(Piece(stack[-1], text, any(elements[e].tag == "a" for e in stack[-3:])))
+            held.append(Piece(stack[-1], text, elements[stack[-1]].linked))
         if not found:
             flush()
             return elements, blocks
@@ -135,10 +149,8 @@ def _read(html: str) -> tuple[list[Element], list[list[Piece]]]:
         elif tag == "br" and held:
             held.append(Piece(held[-1].element, " ", False))
         if closing:
-            for k in range(len(stack) - 1, 0, -1):
-                if elements[stack[k]].tag == tag:
-                    del stack[k:]
-                    break
+            if still_open[tag] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].tag == tag))
             continue
         if tag in VOID:
             continue
@@ -146,19 +158,16 @@ def _read(html: str) -> tuple[list[Element], list[list[Piece]]]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if tag not in INLINE:
-            for k in range(len(stack) - 1, 0, -1):
-                open_tag = elements[stack[k]].tag
-                if open_tag == "p" or open_tag in CLOSES.get(tag, ()):
-                    del stack[k:]
-                    break
-                if open_tag not in INLINE:
-                    break
+        if tag not in INLINE and elements[stack[outer[-1]]].tag in ("p", *CLOSES.get(tag, ())):
+            close(outer[-1])
         up = elements[stack[-1]]
         clutter, share = (True, 0) if up.clutter else _clutter(tag, attributes, up)
-        elements.append(Element(tag, up.path if tag in INLINE else f"{up.path}/{tag}", stack[-1], clutter, share,
-                                up.in_talk or share == MOST_TALK, up.in_article or tag in ARTICLE))
+        path = up.path if tag in INLINE else paths.setdefault((up.path, tag), len(paths) + 1)
+        elements.append(Element(tag, path, stack[-1], clutter, share, up.in_talk or share == MOST_TALK,
+                                up.in_article or tag in ARTICLE, up.linked or tag == "a"))
+        outer.append(outer[-1] if tag in INLINE else len(stack))
         stack.append(len(elements) - 1)
+        still_open[tag] += 1
 
 
 def _left_out(elements: list[Element], blocks: list[list[Piece]]) -> list[bool]:
@@ -178,12 +187,13 @@ def _left_out(elements: list[Element], blocks: list[list[Piece]]) -> list[bool]:
     longest = max((size[k] for k in articles), default=0)
     holds = [False] * len(elements)
     for k in [k for k in articles if 2 * size[k] >= longest] + [k for k, e in enumerate(elements) if e.tag == "main" and not e.clutter]:
-        while k and not holds[k]:
+        holds[0] = True
+        while not holds[k]:
             holds[k] = True
             k = elements[k].up
     out = [False] * len(elements)
     for k, e in enumerate(elements):
-        out[k] = out[e.up] or e.clutter or e.share > 0 and not holds[k] and size[k] <= e.share * size[0]
+        out[k] = out[e.up] or e.clutter or e.share > 0 and not holds[k] and (holds[0] or size[k] <= e.share * size[0])
     return out
 
 
@@ -201,8 +211,12 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
-def _around(elements: list[Element], blocks: list[Block], core: set[str]) -> list[bool]:
-    """For each block whether it lies in the smallest element with all blocks of ``core`` paths and more than one block."""
+def _around(elements: list[Element], blocks: list[Block], core: set[int]) -> list[bool]:
+    """For each block whether it lies in the content.
+
+    That is the smallest element with all blocks of ``core`` paths and more than one block,
+    or the marked article that this element lies in.
+    """
     count, cores = [0] * len(elements), [0] * len(elements)
     for b in blocks:
         count[b.element] += 1
@@ -213,15 +227,17 @@ def _around(elements: list[Element], blocks: list[Block], core: set[str]) -> lis
     if not cores[0]:
         return [False] * len(blocks)
     top = max((k for k in range(len(elements)) if cores[k] == cores[0] and count[k] > 1), default=0)
+    while elements[elements[top].up].in_article:
+        top = elements[top].up
     inside = [False] * len(elements)
     for k, e in enumerate(elements):
         inside[k] = k == top or inside[e.up]
     return [inside[b.element] for b in blocks]
 
 
-def _not_links(blocks: list[Block]) -> set[str]:
-    """Paths whose text is not mostly links: lists of links never are content."""
-    linked: dict[str, list[int]] = {}
+def _not_links(blocks: list[Block]) -> set[int]:
+    """Paths whose text is not mostly links."""
+    linked: dict[int, list[int]] = {}
     for b in blocks:
         sums = linked.setdefault(b.path, [0, 0])
         sums[0] += max(0, len(b.text) - b.link_chars)
@@ -232,21 +248,19 @@ def _not_links(blocks: list[Block]) -> set[str]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one a line."""
     elements, blocks = read_blocks(html)
-    if article := [b for b in blocks if b.in_article]:
-        keep = _not_links(article)
-        return "\n".join(b.text for b in article if b.path in keep)
-    paths: dict[str, list[float]] = {}
+    marked = {b.path for b in blocks if b.in_article}
+    paths: dict[int, list[float]] = {}
     for b in blocks:
         sums = paths.setdefault(b.path, [0, 0, 0, 0])
         sums[0] += max(0, len(b.text) - b.link_chars)
         sums[1] += len(_STOPS.findall(b.text)) if b.link_chars < len(b.text) else 0
         sums[2] += 1
         sums[3] += len(b.text)
-    alone = {path: (1 + stops / n) * plain / n for path, (plain, stops, n, _) in paths.items()}
+    alone = {path: (MARKED if path in marked else 1) * (1 + stops / n) * plain / n for path, (plain, stops, n, _) in paths.items()}
     own = [alone[b.path] for b in blocks]
     near = [own[0], *own, own[-1]] if own else []
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(near, near[1:], near[2:])]
-    score: dict[str, float] = dict.fromkeys(paths, 0.0)
+    score: dict[int, float] = dict.fromkeys(paths, 0.0)
     for b, s in zip(blocks, smooth):
         score[b.path] += s / paths[b.path][2]
     length = sum(len(b.text) for b in blocks)
@@ -259,7 +273,7 @@ def main_text(html: str) -> str:
         if 2 * above >= plain:
             break
     inside = _around(elements, blocks, {p for p in fair if alone[p] >= CONTENT_SCORE * median})
-    keep = _not_links([b for b, i in zip(blocks, inside) if i])
+    keep = marked | _not_links([b for b, i in zip(blocks, inside) if i])
     return "\n".join(b.text for b, i in zip(blocks, inside)
                      if (b.path in keep if i else b.path in fair and score[b.path] >= bar))
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import tracemalloc
 
 from inkdex.llm import tag_paths, warc_chunks
 
@@ -60,6 +61,38 @@ def test_comments_and_teasers_stay_out():
     assert tag_paths.main_text(f"<body><p>{text} <span class=ad>Buy.</span></p></body>") == text
 
 
+def test_path_scores_choose_the_content_of_marked_pages():
+    text = "A long paragraph, with several sentences. It tells something, at length, and ends here. " * 4
+    rows = [text.strip()] * 6
+    body = "".join(f"<p>{r}</p>" for r in rows)
+    # Marked wrongly: a teaser is the page's only article, the text stands elsewhere.
+    teaser = "<div><section><article><p>Read on</p></article></section><section><div>x</div></section></div>"
+    assert tag_paths.main_text(f"<body>{teaser}<div>Top</div><div>{body}</div></body>").split("\n")[-6:] == rows
+    # Marked rightly: a paragraph of the same kind outside the article stays out.
+    page = f"<body><div><p>Sold here, today. Come and see.</p></div><div>.</div><article><h1>Head</h1>{body}</article></body>"
+    assert tag_paths.main_text(page).split("\n") == ["Head", *rows]
+
+
+def test_sources_of_an_article_stay():
+    text = "A long paragraph, with several sentences. It tells something, at length, and ends here."
+    links = "".join(f"<li><a href=/{i}><b><i><u>Source number {i}</u></i></b></a></li>" for i in range(9))
+    page = f"<body><div><ul>{links}</ul></div><article><p>{text}</p><p>{text}</p><ul>{links}</ul></article></body>"
+    assert tag_paths.main_text(page).split("\n") == [text, text, *(f"Source number {i}" for i in range(9))]
+
+
+def test_broken_pages_take_time_and_memory_in_proportion():
+    def peak(page: str) -> int:
+        tracemalloc.start()
+        assert tag_paths.main_text(page).endswith("x")
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return top
+
+    for part in ("<div>", "</b>", "<b>", "<u><div>"):
+        small, large = peak(f"<i>{part * 2000}x"), peak(f"<i>{part * 20_000}x")
+        assert large < 15 * small + 1_000_000
+
+
 def test_odd_pages(spark):
     bodies = [None, "", "plain text", "<p>open <b>tags", "<<p>>x", "<p class='a>b</p>", "<script>x", PAGE, PAGE]
     rows = {r.page_id: r for r in tag_paths.extract_text(pages(spark, bodies)).collect()}
