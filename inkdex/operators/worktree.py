@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inkdex.functions.text import valid_utf8
 from inkdex.operators.versions import instant, snapshot, utc_now
+from inkdex.sources.storage import arrow_uri
 
 STATE_DIR = ".nb"
 
@@ -137,7 +138,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     import pyarrow.fs as pafs
 
-    fs, base = pafs.FileSystem.from_uri(root)
+    fs, base = pafs.FileSystem.from_uri(arrow_uri(root))
     infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
     rows = [(i.path[len(base.rstrip("/")) + 1:],) for i in infos if i.type == pafs.FileType.File]
     paths = spark.createDataFrame(rows, "rel string")
@@ -148,7 +149,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         import pandas as pd
         import pyarrow.fs as pafs2
 
-        f2, inner_base = pafs2.FileSystem.from_uri(top)
+        f2, inner_base = pafs2.FileSystem.from_uri(arrow_uri(top))
         for pdf in batches:
             out = []
             for rel in pdf["rel"]:
@@ -176,7 +177,7 @@ def checkout(notes: DataFrame, folder: str, manifest: str) -> DataFrame:
     """
     import pyarrow.fs as pafs
 
-    fs, base = pafs.FileSystem.from_uri(folder)
+    fs, base = pafs.FileSystem.from_uri(arrow_uri(folder))
     if fs.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"checkout target already exists: {folder}")
     fs.create_dir(base, recursive=True)
@@ -186,7 +187,7 @@ def checkout(notes: DataFrame, folder: str, manifest: str) -> DataFrame:
         import pandas as pd
         import pyarrow.fs as pafs2
 
-        f2, inner_base = pafs2.FileSystem.from_uri(target)
+        f2, inner_base = pafs2.FileSystem.from_uri(arrow_uri(target))
         for pdf in batches:
             out = []
             for nb, path, body in zip(pdf["notebook_id"], pdf["path"], pdf["body"]):

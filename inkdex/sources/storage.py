@@ -49,6 +49,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def arrow_uri(uri: str) -> str:
+    """A path or URI as Spark takes it, in the form that Arrow's file systems take."""
+    if uri.startswith("file:/"):
+        return uri.removeprefix("file:")
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
 def write_marker(spark: SparkSession, folder: str, name: str = MARKER) -> None:
     """Create an empty marker file, failing if it already exists."""
     fs, p = _jpath(spark, folder.rstrip("/") + "/" + name)

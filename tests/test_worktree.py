@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from inkdex.operators import versions, worktree
 from inkdex.operators.indexing import NOTE_COLUMNS
-from inkdex.sources.storage import fresh_dir
+from inkdex.sources.storage import arrow_uri, fresh_dir
 
 
 def _tables(spark, data_dir, sf="sf0.01"):
@@ -56,3 +56,9 @@ def test_checkout_reads_back_the_same_notes(spark, data_dir):
     got = back.select("notebook_id", "path", "body")
     assert quarantine.count() == 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_object_store_paths_reach_arrow():
+    assert arrow_uri("s3a://notes/tree/a b") == arrow_uri("s3n://notes/tree/a b") == "s3://notes/tree/a b"
+    assert arrow_uri("file:/tmp/x") == "/tmp/x" and arrow_uri("file:///tmp/x") == "///tmp/x"
+    assert arrow_uri("/tmp/s3a://x") == "/tmp/s3a://x" and arrow_uri("hdfs://host/x") == "hdfs://host/x"
