@@ -22,6 +22,7 @@ Extra columns are kept by ``identify``.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -40,7 +41,9 @@ ROUNDS = 3
 LONGEST = 40
 UNKNOWN = "und"
 SPACE = "▁"
-_NO_LETTER = re.compile(r"[^\w\n]|[\d_]")
+# Signs such as ½, ² and ① are numbers, not letters, though \w takes them.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_NO_LETTER = re.compile(rf"[^\w\n]|[\d_{_NUMBERS}]")
 _BASE = np.uint64(0x9E3779B97F4A7C1B)
 
 

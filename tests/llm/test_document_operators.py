@@ -255,8 +255,8 @@ def test_language_of_held_out_texts(spark, data_dir):
     model = language_id.learn(docs.filter(~language_id.held_out()), tokenizer("piece_bpe_32k.model"))
     told = language_id.identify(docs.filter(language_id.held_out()), model, tokenizer("piece_bpe_32k.model")).collect()
     assert len(told) > 100 and np.mean([r.lang == r.lang_pred for r in told]) > 0.97
-    odd = language_id.identify(documents(spark, [*ODD, "12 %%"]), model, tokenizer("piece_bpe_32k.model")).collect()
-    assert [r.doc_id for r in odd if r.lang_pred == "und"] == [1, 2, 3, len(ODD) + 1]
+    odd = language_id.identify(documents(spark, [*ODD, "12 %%", "½ ² ① Ⅷ"]), model, tokenizer("piece_bpe_32k.model")).collect()
+    assert [r.doc_id for r in odd if r.lang_pred == "und"] == [1, 2, 3, len(ODD) + 1, len(ODD) + 2]
     assert all(0 <= r.score <= 1 for r in odd)
 
 
