@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkdex.llm.components import saved
+from inkdex.sources.storage import arrow_uri
 
 CHUNK_BYTES = 1 << 16
 ARCHIVE_BYTES = 1 << 30
@@ -43,10 +44,6 @@ CHUNKS = ("record_id string, record_type string, target_uri string, refers_to st
           "declared_digest string, chunk_no long, chunk binary, bytes_so_far long, digest_so_far string, last boolean")
 
 
-def _file_system(uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(uri.removeprefix("file:") if uri.startswith("file:/") else uri)
-
-
 def _base32(sha1) -> str:
     return base64.b32encode(sha1.digest()).decode()
 
@@ -84,7 +81,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html")).join(revisits, "page_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _file_system(folder)
+        system, base = pafs.FileSystem.from_uri(arrow_uri(folder))
         system.create_dir(base, recursive=True)
         names, file = [], None
         for batch in batches:
@@ -173,7 +170,7 @@ def read_chunks(archives: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("archive").to_pylist():
-                system, inner = _file_system(path)
+                system, inner = pafs.FileSystem.from_uri(arrow_uri(path))
                 with system.open_input_stream(inner, compression=None) as file:
                     held, size = [], 0
                     for row in chunk_rows(file):
