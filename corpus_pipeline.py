@@ -7,7 +7,9 @@ in the shared scratch folder, so a failed run loses one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkdex.llm import exact_dedup, language_id, line_quality, ngram_join, retrieval_packing
@@ -16,20 +18,27 @@ from inkdex.llm.jobs import tokenizer_file
 from inkdex.sources.tables import table
 
 LEAST_SCORE = 0.5
+READ = ("doc_id", "text", "lang")
+
+
+def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column | str) -> DataFrame:
+    """The documents that pass by the columns ``judge`` adds; own columns of the same names are kept as they are."""
+    held = {c: c if c in READ else f"_document_{i}" for i, c in enumerate(docs.columns)}
+    return judge(docs.withColumnsRenamed(held)).filter(passes).select(*[F.col(n).alias(c) for c, n in held.items()])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or consist mostly of boilerplate lines."""
     field = line_quality.learn(docs, table(spark, sf_dir, "labels"))
-    return line_quality.judge(docs, field).filter("kept").select(docs.columns)
+    return _passing(docs, lambda d: line_quality.judge(d, field), "kept")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or whose language stays in doubt."""
     pieces = tokenizer_file("piece_bpe_32k.model")
     model = language_id.learn(docs, pieces)
-    return (language_id.identify(docs, model, pieces)
-            .filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns))
+    return _passing(docs, lambda d: language_id.identify(d, model, pieces),
+                    (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
