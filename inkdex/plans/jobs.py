@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from inkdex.operators import approximate as approx
 from inkdex.operators import evaluation, history, indexing, maintenance, matching, ordered, search
-from inkdex.operators import merging, timetravel, versions, worktree
+from inkdex.operators import closeness, facets, merging, spelling, timetravel, versions, worktree
 from inkdex.sources.documents import documents_as_notes
 from inkdex.sources.revisions import RevisionLog
 from inkdex.sources.storage import (
@@ -279,6 +279,23 @@ def query_term_frequency(spark, d):
     return search.query_term_frequency(table(spark, d, "search_clauses").distinct(), _kinds(spark, d))
 
 
+def search_facets(spark, d):
+    searches, clauses = _logged_clauses(spark, d)
+    hits, _ = search.match_queries(_latest_index(spark, d), clauses, searches.select("query_id"), _kinds(spark, d))
+    # Facets need no text, so none is read for them.
+    log = _log(spark, d).withColumn("body", F.lit(None).cast("string"))
+    return facets.facet_counts(hits, versions.snapshot(log, extra=["committed_at"]))
+
+
+def search_by_closeness(spark, d):
+    searches, clauses = _logged_clauses(spark, d)
+    return closeness.closest_notes(_latest_index(spark, d), clauses, searches.select("query_id"), _kinds(spark, d))
+
+
+def suggest_spellings(spark, d):
+    return spelling.suggest_spellings(_log(spark, d), table(spark, d, "searches"), table(spark, d, "search_clauses"))
+
+
 def approx_hit_counts(spark, d):
     searches, clauses = _logged_clauses(spark, d)
     hits, _ = search.match_queries(_latest_index(spark, d), clauses, searches.select("query_id"),
