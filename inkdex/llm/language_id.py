@@ -22,7 +22,6 @@ Extra columns are kept by ``identify``.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -41,9 +40,7 @@ ROUNDS = 3
 LONGEST = 40
 UNKNOWN = "und"
 SPACE = "▁"
-# Signs such as ½, ² and ① are numbers, not letters, though \w takes them.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_NO_LETTER = re.compile(rf"[^\w\n]|[\d_{_NUMBERS}]")
+_NO_LETTER = re.compile(r"[^\w\n]|[\d_]")
 _BASE = np.uint64(0x9E3779B97F4A7C1B)
 
 
@@ -129,7 +126,10 @@ def vocabulary(path: str) -> Vocabulary:
 
 def letter_parts(new: list[bytes]) -> tuple[list[str], np.ndarray]:
     """The parts to score of each word, and the word that each part belongs to."""
-    plain = _NO_LETTER.sub("", b"\n".join(new).decode().lower()).split("\n")
+    plain = _NO_LETTER.sub("", b"\n".join(new).decode().lower())
+    if not plain.replace("\n", "").isalpha():  # signs such as ½, ² and ① are numbers, though \w takes them
+        plain = "".join(c for c in plain if c == "\n" or c.isalpha())
+    plain = plain.split("\n")
     parts, owner = [], []
     for i, word in enumerate(plain):
         for k in range(0, len(word), LONGEST):
