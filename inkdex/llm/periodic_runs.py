@@ -248,5 +248,5 @@ def find_runs(docs: DataFrame) -> DataFrame:
 
 def most_repetitive(runs: Column) -> Column:
     """The run with the greatest length in periods; of equal ones the first. Null without runs."""
-    return F.aggregate(F.slice(runs, 2, 2**31 - 1), F.get(runs, F.lit(0)), lambda best, run: F.when(
+    return F.aggregate(runs, F.get(runs, F.lit(0)), lambda best, run: F.when(
         run.length * best.period > best.length * run.period, run).otherwise(best))

@@ -61,3 +61,9 @@ def test_most_repetitive_run(spark):
     assert tuple(one)[1:6] == (3, 0, 24, 2, 12000)
     assert tuple(two)[1:6] == (0, None, None, None, None)
     assert jobs.repetitive_passages(docs.limit(0)).count() == 0
+
+
+def test_most_repetitive_run_need_not_come_first(spark):
+    docs = spark.createDataFrame([(1, "a b c " * 8 + "x " + "d " * 24 + "y " + "e f " * 12)], "doc_id long, text string")
+    row = jobs.repetitive_passages(docs).first()
+    assert (row.n_runs, row.start, row.length, row.period, row.exponent_milli) == (3, 25, 24, 1, 24000)
