@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from inkdex.operators import maintenance, versions
+from inkdex.operators import indexing, maintenance, versions
 from inkdex.operators.indexing import NOTE_COLUMNS, build_index
 from inkdex.operators.search import search
-from inkdex.sources.storage import IndexStore, fresh_dir, load_extra, load_index, parent_version, save_index
+from inkdex.sources.storage import IndexStore, fresh_dir, index_notes, load_extra, load_index, parent_version, save_index
 
 SCHEMA = "notebook_id bigint, path string, title string, body string, mtime string, section string"
 
@@ -147,3 +147,15 @@ def test_pending_changes_are_what_sync_applies(spark, data_dir):
             continue
         for s in ("added", "modified", "deleted"):
             assert r[s] == counts.get((r["notebook_id"], s), 0)
+
+
+def test_more_text_gives_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "TASK_BYTES", 1000)
+    notes = spark.range(200).selectExpr("1L notebook_id", "concat('n', id) path", "'t' title", "repeat('b a B ', 20) body",
+                                        "string(null) mtime", "'' section")
+    folder = fresh_dir(spark, "many-tasks")
+    postings = index_notes(notes, folder).postings
+    assert len(postings.inputFiles()) > 20  # 24,000 bytes of text
+    assert postings.count() == 600
+    a = postings.filter("path = 'n7' and term = 'a'").first()
+    assert (a.tf, a.positions, a.dl_q) == (20, list(range(1, 60, 3)), 60)
