@@ -20,6 +20,7 @@ from inkdex.operators.indexing import (
     build_postings,
     doc_lengths,
     field_stats,
+    tasks_for,
     term_stats,
 )
 from inkdex.operators.ordered import neighbours, running
@@ -36,7 +37,7 @@ def change_rows(changes: DataFrame):
     """
     keys = changes.select("notebook_id", "path").distinct()
     upserts = changes.filter(F.col("status").isin("added", "modified")).select(*NOTE_COLUMNS)
-    return keys, upserts, build_postings(upserts), doc_lengths(upserts)
+    return keys, upserts, build_postings(upserts, tasks=tasks_for(changes)), doc_lengths(upserts)
 
 
 def apply_changes(ix: Index, changes: DataFrame) -> Index:
@@ -49,7 +50,9 @@ def apply_changes(ix: Index, changes: DataFrame) -> Index:
     """
     keys, upserts, new_postings, new_lens = change_rows(changes)
     notes = ix.notes.join(keys, ["notebook_id", "path"], "left_anti").unionByName(upserts)
-    postings = (ix.postings.join(keys, ["notebook_id", "path"], "left_anti")
+    # Old postings are dealt like new ones, so that joining and sorting them stays small too.
+    postings = (ix.postings.repartition(tasks_for(ix.notes), "notebook_id", "path")
+                .join(keys, ["notebook_id", "path"], "left_anti")
                 .unionByName(new_postings))
     lens = (ix.doc_lengths.join(keys, ["notebook_id", "path"], "left_anti")
             .unionByName(new_lens))
