@@ -43,8 +43,8 @@ GRAM = 16
 PLACE_BITS = 21  # of a place in a shard
 SHARD = 1 << 19
 CHUNK = 1 << 18  # bytes of text cut at a time, few enough for a processor's cache
-BUCKET = 48 << 20
-SECTION = 64 << 20  # bytes of strips that a task gathers before sending them
+BUCKET = 24 << 20
+SECTION = 32 << 20  # bytes of strips that a task gathers before sending them
 SPAN = "doc_id long, begin int, size int, check long"
 
 
@@ -92,25 +92,28 @@ def sliced(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.nd
     return data[np.repeat(start - first[:-1], size) + np.arange(first[-1])], first
 
 
+def packed(held: list[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """(bucket, strips): the strips ``held``, one compressed table per bucket; empties ``held``."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+    table = pa.Table.from_batches(held).combine_chunks()
+    held.clear()
+    bucket = (table["anchor"].to_numpy() % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    short = pa.array((table["anchor"].to_numpy() >> np.uint64(32)).astype(np.uint32))
+    table = table.set_column(table.schema.get_field_index("anchor"), "anchor", short)
+    border = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+    for k, (a, b) in enumerate(zip(border, border[1:])):
+        if a < b:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+                # Only one bucket's strips are copied at a time.
+                writer.write_table(table.take(pa.array(order[a:b])))
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([sink.getvalue().to_pybytes()])],
+                                             ["bucket", "strips"])
+
+
 def send_strips(docs: DataFrame, buckets: int, length: int) -> DataFrame:
     """(bucket, strips): the strips of each bucket, many in one compressed table."""
-    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
-        table = pa.Table.from_batches(held).combine_chunks()
-        bucket = (table["anchor"].to_numpy() % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        short = pa.array((table["anchor"].to_numpy() >> np.uint64(32)).astype(np.uint32))
-        table = table.set_column(table.schema.get_field_index("anchor"), "anchor", short).take(pa.array(order))
-        border = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-        for k, (a, b) in enumerate(zip(border, border[1:])):
-            if a < b:
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-                    # A copy, so that other buckets' bytes aren't sent along.
-                    writer.write_table(pa.concat_tables([table.slice(a, b - a)]).combine_chunks())
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([sink.getvalue().to_pybytes()])],
-                                                 ["bucket", "strips"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -127,10 +130,10 @@ def send_strips(docs: DataFrame, buckets: int, length: int) -> DataFrame:
                      pa.array(found.anchor), strip], ["doc_id", "start", "anchor", "strip"]))
                 size += len(data)
                 if size > SECTION:
-                    yield from packed(held)
-                    held, size = [], 0
+                    yield from packed(held, buckets)
+                    size = 0
         if held:
-            yield from packed(held)
+            yield from packed(held, buckets)
 
     return (docs.filter("doc_id is not null").select("doc_id", "text")
             .mapInArrow(run, "bucket int, strips binary"))
@@ -275,21 +278,15 @@ def repeated_spans(strips: pa.Table, length: int, shard: int = SHARD) -> Iterato
         a = b
 
 
-def find_repeats(strips: DataFrame, length: int) -> DataFrame:
+def find_repeats(strips: DataFrame, buckets: int, length: int) -> DataFrame:
     """(doc_id, begin, size, check) of repeated spans; ``check`` is a hash of the span's bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = [], None
-        for batch in batches:
-            for bucket, packed in zip(batch.column("bucket").to_pylist(), batch.column("strips")):
-                if bucket != last and held:
-                    yield from repeated_spans(pa.concat_tables(held), length)
-                    held = []
-                last = bucket
-                held.append(pa.ipc.open_stream(packed.as_buffer()).read_all())
+        held = [pa.ipc.open_stream(packed.as_buffer()).read_all() for batch in batches for packed in batch.column("strips")]
         if held:
             yield from repeated_spans(pa.concat_tables(held), length)
 
-    return strips.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, SPAN)
+    # Each bucket is a task of its own, so none is sent several of them at once.
+    return strips.repartitionById(buckets, "bucket").mapInArrow(run, SPAN)
 
 
 def cut_out(docs: DataFrame) -> DataFrame:
@@ -333,6 +330,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BU
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sent = size * (1 + (length - 1) * 2 / (length - GRAM + 2))  # the mean gap of anchors is half a window
-    spans = saved(find_repeats(send_strips(docs, 1 + int(sent / bucket_bytes), length), length), "spans")
+    buckets = 1 + int(sent / bucket_bytes)
+    spans = saved(find_repeats(send_strips(docs, buckets, length), buckets, length), "spans")
     of = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size", "check")).alias("spans"))
     return cut_out(docs.select("doc_id", "text").join(of, "doc_id", "left"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from inkdex.llm import repeated_passages
 
@@ -91,3 +92,16 @@ def test_rows_without_or_with_repeated_doc_id(spark):
     assert sorted((str(r.doc_id), bytes(r.kept).decode()) for r in got) == [
         ("3", passage), ("3", "x " + passage), ("4", " end"), ("None", passage)]
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_packing_holds_the_strips_once():
+    size, n = 4000, 5000
+    before = pa.total_allocated_bytes()
+    held = [pa.RecordBatch.from_arrays(
+        [pa.array(np.full(n // 5, k)), pa.array(np.arange(n // 5, dtype=np.uint64)), pa.array([b"x" * size] * (n // 5), pa.large_binary())],
+        ["doc_id", "anchor", "strip"]) for k in range(5)]
+    most, strips = 0, 0
+    for batch in repeated_passages.packed(held, 50):
+        most = max(most, pa.total_allocated_bytes() - before)
+        strips += pa.ipc.open_stream(batch["strips"][0].as_buffer()).read_all().num_rows
+    assert strips == n and most < 1.5 * n * size
