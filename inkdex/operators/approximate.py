@@ -42,7 +42,11 @@ def top_terms_overall(tokens: DataFrame, n: int = 100, field: str = "body") -> D
 
 
 def hit_counts(hits: DataFrame, queries: DataFrame) -> DataFrame:
-    """Matches per query before any top-k cut; 0 for queries with none."""
-    counts = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("est_hits"))
+    """Matches per query before any top-k cut; 0 for queries with none.
+
+    A row of ``hits`` stands for one match, or for as many as its ``notes`` says.
+    """
+    matches = F.sum("notes") if "notes" in hits.columns else F.count(F.lit(1))
+    counts = hits.groupBy("query_id").agg(matches.alias("est_hits"))
     return (queries.select("query_id").join(counts, "query_id", "left")
             .select("query_id", F.coalesce("est_hits", F.lit(0)).cast("bigint").alias("est_hits")))
