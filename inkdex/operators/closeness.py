@@ -1,43 +1,20 @@
 """Search results by how close together the searched words stand.
 
-One join of the query words with the postings brings each note's positions together, a list
-per word. A single pass over them in text order remembers where each word was seen last; the
-stretch from the earliest of these to the current position holds all words, and the shortest
-such stretch is kept. Nothing beyond one note's positions of the searched words is gathered.
+Notes are matched part by part, see :mod:`inkdex.operators.batch_matching`. A part has the positions
+of the searched words in text order. At each, the last places of all words are known; the earliest of
+these begins a stretch that holds them all, and each note's shortest one counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkdex.functions.text import DEFAULT_FIELD
+from inkdex.operators.batch_matching import closest_matches
 from inkdex.operators.indexing import Index
-from inkdex.operators.search import TOP_K, match_queries
+from inkdex.operators.search import TOP_K, words_to_match
 from inkdex.operators.spelling import searched_words
 
-_FAR = 2**31 - 1
-
-
-def shortest_stretch(positions: Column) -> Column:
-    """``struct(span, start)`` of the first shortest stretch with a position of every list.
-
-    ``positions`` is an array of int arrays, none of them empty and no position in two of them.
-    """
-    seen = F.array_sort(F.flatten(F.transform(positions, lambda own, word: F.transform(
-        own, lambda pos: F.struct(pos.cast("int").alias("pos"), word.alias("word"))))))
-
-    def step(best: Column, now: Column) -> Column:
-        last = F.transform(best["last"], lambda pos, word: F.when(word == now["word"], now["pos"]).otherwise(pos))
-        start = F.array_min(last)
-        span = now["pos"] - start + 1
-        shorter = (start >= 0) & (span < best["span"])
-        return F.struct(last.alias("last"), F.when(shorter, span).otherwise(best["span"]).alias("span"),
-                        F.when(shorter, start).otherwise(best["start"]).alias("start"))
-
-    none = F.struct(F.transform(positions, lambda _: F.lit(-1)).alias("last"), F.lit(_FAR).alias("span"), F.lit(-1).alias("start"))
-    return F.aggregate(seen, none, step, lambda best: F.struct(best["span"].alias("span"), best["start"].alias("start")))
-
 
 def closest_notes(ix: Index, clauses: DataFrame, queries: DataFrame | None = None, field_kinds: DataFrame | None = None,
                   k: int = TOP_K) -> DataFrame:
@@ -47,16 +24,10 @@ def closest_notes(ix: Index, clauses: DataFrame, queries: DataFrame | None = Non
     body; queries with fewer than two give no rows. Returns ``query_id, rank, path, span,
     start_pos``; equal spans are ordered by path.
     """
-    hits, _ = match_queries(ix, clauses, queries, field_kinds)
-    words = searched_words(clauses).join(clauses.select("query_id", "notebook_id").distinct(), "query_id")
-    several = words.groupBy("query_id").agg(F.count("*").alias("n_words")).filter("n_words > 1")
-    body = ix.postings.filter(F.col("field") == DEFAULT_FIELD).select("notebook_id", F.col("term").alias("word"), "path", "positions")
-    together = (words.join(several, "query_id").join(body, ["notebook_id", "word"])
-                .groupBy("query_id", "notebook_id", "path", "n_words").agg(F.collect_list("positions").alias("positions"))
-                .filter(F.size("positions") == F.col("n_words")))
-    spans = (together.join(hits.select("query_id", "notebook_id", "path"), ["query_id", "notebook_id", "path"])
-             .select("query_id", "path", shortest_stretch(F.col("positions")).alias("best")))
+    (words, postings, notes), _ = words_to_match(ix, clauses, queries, field_kinds)
+    near = searched_words(clauses).join(clauses.select("query_id", "notebook_id").distinct(), "query_id")
+    several = near.groupBy("query_id").agg(F.count("*").alias("n_words")).filter("n_words > 1")
+    spans = closest_matches(words, near.join(several, "query_id", "left_semi"), postings, notes, k)
     order = Window.partitionBy("query_id").orderBy("span", "path")
-    return (spans.select("query_id", "path", "best.span", F.col("best.start").alias("start_pos"))
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (spans.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "path", "span", "start_pos"))
