@@ -7,9 +7,12 @@ changes it, and a tombstone (``deleted``) removes it.
 
 Snapshots are computed with one grouped aggregation per ``(notebook_id,
 path)``: the maximum of ``struct(rev, ...)`` keeps the newest row. Spark aggregates
-partially on the map side, so a path edited millions of times is reduced to
-one row per task before the shuffle instead of landing whole in one task.
+partially before it gathers a path, so a path edited millions of times is reduced to
+one row per task instead of landing whole in one task.
 Repeated rows (same notebook, path and revision) collapse for free.
+
+Aggregating text means sorting it. A task that reads the log may get a whole row group of
+a large file, so the rows are dealt out first and every task sorts a small share.
 """
 
 from __future__ import annotations
@@ -33,7 +36,12 @@ def dedupe_log(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """
     cols = columns or log.columns
     keep = list(dict.fromkeys([*LOG_KEY, *cols]))
-    return log.select(*keep).dropDuplicates(LOG_KEY)
+    return _dealt(log.select(*keep)).dropDuplicates(LOG_KEY)
+
+
+def _dealt(log: DataFrame) -> DataFrame:
+    """Log rows spread over the tasks of a shuffle, the revisions of one path too."""
+    return log.repartition(*LOG_KEY)
 
 
 def _state(cols: list[str]) -> Column:
@@ -51,7 +59,7 @@ def latest_rows(log: DataFrame, keys: list[str] | None = None,
     carried = ["rev", "deleted", *NOTE_FIELDS, *(extra or [])]
     carried = [c for c in dict.fromkeys(carried) if c not in keys]
     # rev leads the struct, so the struct maximum is the newest row.
-    latest = log.groupBy(*keys).agg(F.max(_state(carried)).alias("s"))
+    latest = _dealt(log).groupBy(*keys).agg(F.max(_state(carried)).alias("s"))
     return latest.select(*keys, *[F.col("s")[c].alias(c) for c in carried])
 
 
@@ -139,7 +147,7 @@ def _two_state_diff(log: DataFrame, old_filter: Column | None,
     # rev leads the struct, so each maximum is the newest row of its cut.
     old = F.max(F.when(old_filter if old_filter is not None else F.lit(False), state))
     new = F.max(F.when(new_filter, state)) if new_filter is not None else F.max(state)
-    ends = log.groupBy(*keys).agg(old.alias("o"), new.alias("n"))
+    ends = _dealt(log).groupBy(*keys).agg(old.alias("o"), new.alias("n"))
     o_live = F.col("o").isNotNull() & ~F.coalesce(F.col("o")["deleted"], F.lit(True))
     n_live = F.col("n").isNotNull() & ~F.coalesce(F.col("n")["deleted"], F.lit(True))
     status = (F.when(~o_live & n_live, F.lit("added"))

@@ -87,3 +87,11 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_log_rows_are_dealt_out_before_their_text_is_sorted(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir}/sf0.001/note_versions.parquet")
+    for df in (versions.snapshot(log), versions.dedupe_log(log), versions.snapshot_diff(log, "2025-01-01", "2026-01-01")):
+        steps = re.findall(r"^\(\d+\) (\w+)", plan(df), re.M)  # from the scan upwards
+        below = steps[steps.index("Scan"):steps.index("Exchange")]
+        assert not {"Sort", "SortAggregate", "ObjectHashAggregate"} & set(below)
