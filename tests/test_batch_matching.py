@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkdex.operators import batch_matching, facets, search, versions
+from inkdex.operators.batch_matching import postings_of
 from inkdex.operators.indexing import NOTE_COLUMNS
 from inkdex.sources.storage import fresh_dir, index_notes
 
@@ -41,3 +42,14 @@ def test_counts_by_value(matching):
     got = batch_matching.count_values(*side, facets.facet_values(notes), part_notes=4)
     want = facets.facet_counts(hits, notes)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_postings_of_searched_words_are_found_without_a_shuffle(spark):
+    postings = spark.range(20_000).selectExpr("id % 3 notebook_id", "'body' field", "concat('w', id) term", "'a.md' path")
+    words = postings.filter("id % 1000 = 0").select("notebook_id", "field", "term")
+    found = postings_of(words, postings.drop("id"))
+    kept = {row["term"] for row in found.collect()}
+    assert {f"w{i}" for i in range(0, 20_000, 1000)} <= kept and len(kept) < 40
+    assert "_slot" not in found.columns
+    shuffled = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in shuffled and "SortMergeJoin" not in shuffled
