@@ -35,6 +35,14 @@ def test_similar_terms_equal_all_pairs(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_pieces_of_words_are_never_broadcast(spark):
+    # Few words, but each is sought under some fifty pieces.
+    words = spark.createDataFrame([(1, "harbuor"), (1, "lanturns")], "notebook_id bigint, word string")
+    got = spelling.similar_terms(words, spark.createDataFrame([(1, "harbour"), (1, "lantern")], "notebook_id bigint, term string"))
+    assert {(r.word, r.term) for r in got.collect()} == {("harbuor", "harbour"), ("lanturns", "lantern")}
+    assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_suggestions_come_from_the_notebook_as_it_was(spark):
     log = revision_log(spark, [
         (1, 1, "a", "harbour lantern", False, 1, 1), (1, 1, "b", "harbours market", False, 1, 1), (1, 1, "c", "harbours", False, 1, 1),
