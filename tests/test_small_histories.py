@@ -99,3 +99,11 @@ def test_note_features_are_those_at_search_time(spark):
         row = got[query]
         assert all(math.isclose(x, math.log1p(y)) for x, y in
                    ((row.f_length, length), (row.f_age, age), (row.f_versions, versions)))
+
+
+def test_searches_of_the_past_save_only_what_they_match(spark):
+    log = revision_log(spark, [(1, 1, "a", "harbour lantern market", False, 1, 1), (1, 2, "a", "market", False, 5, 5), (1, 1, "b", "harbour", False, 1, 1)])
+    words = spark.createDataFrame([(1, "body", "harbour")], "notebook_id bigint, field string, term string")
+    postings, lengths, _ = save_history_index(log, fresh_dir(spark, "history"), words)
+    assert sorted((r.term, r.path, r.from_rev, r.to_rev) for r in postings.collect()) == [("harbour", "a", 1, 2), ("harbour", "b", 1, None)]
+    assert lengths.filter("field = 'body'").count() == 3
