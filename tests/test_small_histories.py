@@ -6,7 +6,7 @@ import math
 from inkdex.operators import approximate, evaluation, history, search
 from inkdex.operators.indexing import build_index
 from inkdex.operators.matching import match_term
-from inkdex.operators.timetravel import save_history_index
+from inkdex.operators.timetravel import match_as_of, save_history_index
 from inkdex.plans import jobs
 from inkdex.sources.storage import fresh_dir
 from inkdex.streaming.jobs import LOG_SCHEMA
@@ -107,3 +107,14 @@ def test_searches_of_the_past_save_only_what_they_match(spark):
     postings, lengths, _ = save_history_index(log, fresh_dir(spark, "history"), words)
     assert sorted((r.term, r.path, r.from_rev, r.to_rev) for r in postings.collect()) == [("harbour", "a", 1, 2), ("harbour", "b", 1, None)]
     assert lengths.filter("field = 'body'").count() == 3
+
+
+def test_clause_scores_and_matches_read_the_same_saved_rows(spark):
+    log = revision_log(spark, [(1, 1, "a", "harbour lantern market", False, 1, 1), (1, 1, "b", "harbour", False, 1, 1)])
+    searches = spark.createDataFrame([(5, 1, day(2))], "query_id bigint, notebook_id bigint, issued_at timestamp_ntz")
+    clauses = spark.createDataFrame([(5, 1, 0, "should", None, "harbour", 1.0), (5, 1, 1, "should", None, "lantern", 1.0)],
+                                    "query_id bigint, notebook_id bigint, clause_id int, occur string, field string, text string, boost double")
+    hits, _, _, by_clause, _ = match_as_of(log, searches, clauses, with_clauses=True)
+    assert sorted(r.path for r in hits.collect()) == ["a", "b"]
+    assert sorted((r.path, r.clause_id) for r in by_clause.collect()) == [("a", 0), ("a", 1), ("b", 0)]
+    assert all("clause-hits" in f for f in [*hits.inputFiles(), *by_clause.inputFiles()])
